@@ -42,22 +42,10 @@ def rounded_mean(name: str, decimals: int = 1) -> Column:
     return F.expr(
         f"CASE WHEN count({v}) = 0 THEN CAST(NULL AS DOUBLE) "
         f"ELSE signum(sum({v})) * CAST((abs(sum({v})) * {2 * scale} + count({v})) div (2 * count({v})) AS DOUBLE)"
-        f" / CAST({scale} AS DOUBLE) END"
+        f" / CAST({scale} AS DOUBLE) + CAST(0 AS DOUBLE) END"
     )
 
 
 def temperature_bucket(temp: Column | str) -> Column:
     """Nearest multiple of 10 degrees, halves away from zero (45 -> 50, -5 -> -10)."""
     return (F.round(_c(temp) / F.lit(10.0), 0) * F.lit(10.0)).cast("double")
-
-
-def most_common(x: Column | str) -> Column:
-    """Most frequent value of a group; NULL is counted as a value.
-
-    Ties go to the smallest value, NULL first. Wrapping the value in a struct
-    keeps NULL as a countable value, and the deterministic mode breaks ties
-    by the smaller struct. Suited to columns with few distinct values per
-    group (weather category, part of day); for open-ended values use
-    :func:`earshot.operators.marts.top_value_by_group`.
-    """
-    return F.mode(F.struct(_c(x).alias("v")), True).getField("v")

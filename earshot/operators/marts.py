@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.measures import minutes_listened, most_common, rounded_mean, temperature_bucket
+from earshot.functions.measures import minutes_listened, rounded_mean, temperature_bucket
 
 
 def top_value_by_group(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
@@ -25,18 +25,47 @@ def top_value_by_group(df: DataFrame, keys: list[str], value: str, out: str) ->
     return counts.groupBy(*keys).agg(F.min_by(F.col(value), order).alias(out))
 
 
+def with_top_values(figures: DataFrame, df: DataFrame, keys: list[str], tops: list[tuple[str, str]]) -> DataFrame:
+    """Join per-group figures with the most common value of each (value, output name) pair.
+
+    Keys are matched NULL-safely, so a NULL key (a cell without longitude)
+    is a group like any other.
+    """
+    out = figures
+    for value, name in tops:
+        top = top_value_by_group(df, keys, value, name)
+        renamed = top.select(*[F.col(k).alias(f"_k_{k}") for k in keys], name)
+        cond = None
+        for k in keys:
+            c = out[k].eqNullSafe(renamed[f"_k_{k}"])
+            cond = c if cond is None else cond & c
+        out = out.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    return out
+
+
 def plays_by_artist(enriched: DataFrame) -> DataFrame:
     """Per artist: plays, distinct track ids, minutes, mean temperature, most common weather and part of day."""
-    return enriched.groupBy("artist_name").agg(
+    figures = enriched.groupBy("artist_name").agg(
         F.count(F.lit(1)).alias("total_plays"),
         F.count_distinct("track_id").alias("unique_tracks"),
         minutes_listened("duration_ms").alias("total_minutes"),
         rounded_mean("temperature_f", 1).alias("avg_temp_f"),
-        most_common("weather_category").alias("most_common_weather"),
-        most_common("time_of_day").alias("most_common_time_of_day"),
         F.min("played_at").alias("first_played"),
         F.max("played_at").alias("last_played"),
     )
+    return with_top_values(
+        figures, enriched, ["artist_name"],
+        [("weather_category", "most_common_weather"), ("time_of_day", "most_common_time_of_day")],
+    ).select(*ARTIST_MART_COLUMNS)
+
+
+ARTIST_MART_COLUMNS = [
+    "artist_name", "total_plays", "unique_tracks", "total_minutes", "avg_temp_f",
+    "most_common_weather", "most_common_time_of_day", "first_played", "last_played",
+]
+LOCATION_MART_COLUMNS = [
+    "lat_bucket", "lon_bucket", "play_count", "minutes_listened", "unique_artists", "top_artist", "avg_temp_f",
+]
 
 
 def plays_by_weather(enriched: DataFrame) -> DataFrame:
@@ -63,10 +92,7 @@ def plays_by_location(enriched: DataFrame) -> DataFrame:
         F.count_distinct("artist_name").alias("unique_artists"),
         rounded_mean("temperature_f", 1).alias("avg_temp_f"),
     )
-    top = top_value_by_group(located, keys, "artist_name", "top_artist")
-    return figures.join(top, [figures[k].eqNullSafe(top[k]) for k in keys], "left").select(
-        *[figures[k] for k in keys], "play_count", "minutes_listened", "unique_artists", "top_artist", "avg_temp_f"
-    )
+    return with_top_values(figures, located, keys, [("artist_name", "top_artist")]).select(*LOCATION_MART_COLUMNS)
 
 
 def album_rotation(enriched: DataFrame) -> DataFrame:
@@ -88,29 +114,25 @@ def album_rotation(enriched: DataFrame) -> DataFrame:
 APPROX_RSD = 0.01
 
 
-def approx_most_common(x: str) -> Column:
-    """Most common value by the same mode as the exact mart (bounded value sets)."""
-    return most_common(x)
-
-
 def approx_plays_by_artist(enriched: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Artist mart with a HyperLogLog count of distinct tracks.
 
-    Avoids the (artist, track) shuffle of the exact distinct count; the
-    other figures are exact. Most common weather and part of day have at
-    most a handful of values per artist, so the exact mode is as cheap as a
-    sketch would be and trivially within the allowed slack.
+    The sketch replaces the exact distinct count's (artist, track) shuffle;
+    the other figures are exact, and the most common values are exact too,
+    which is within any allowed slack.
     """
-    return enriched.groupBy("artist_name").agg(
+    figures = enriched.groupBy("artist_name").agg(
         F.count(F.lit(1)).alias("total_plays"),
         F.approx_count_distinct("track_id", rsd).alias("unique_tracks"),
         minutes_listened("duration_ms").alias("total_minutes"),
         rounded_mean("temperature_f", 1).alias("avg_temp_f"),
-        approx_most_common("weather_category").alias("most_common_weather"),
-        approx_most_common("time_of_day").alias("most_common_time_of_day"),
         F.min("played_at").alias("first_played"),
         F.max("played_at").alias("last_played"),
     )
+    return with_top_values(
+        figures, enriched, ["artist_name"],
+        [("weather_category", "most_common_weather"), ("time_of_day", "most_common_time_of_day")],
+    ).select(*ARTIST_MART_COLUMNS)
 
 
 def approx_plays_by_location(enriched: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
@@ -123,7 +145,4 @@ def approx_plays_by_location(enriched: DataFrame, rsd: float = APPROX_RSD) -> Da
         F.approx_count_distinct("artist_name", rsd).alias("unique_artists"),
         rounded_mean("temperature_f", 1).alias("avg_temp_f"),
     )
-    top = top_value_by_group(located, keys, "artist_name", "top_artist")
-    return figures.join(top, [figures[k].eqNullSafe(top[k]) for k in keys], "left").select(
-        *[figures[k] for k in keys], "play_count", "minutes_listened", "unique_artists", "top_artist", "avg_temp_f"
-    )
+    return with_top_values(figures, located, keys, [("artist_name", "top_artist")]).select(*LOCATION_MART_COLUMNS)
