@@ -201,3 +201,45 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_suite(
         layers.staged, staging.stage_weather(layers.bronze_weather), layers.enriched, layers.marts()
     )
+
+
+def validate_play_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Accept flag and sorted error codes of every posted payload."""
+    from earshot.operators import payloads
+
+    use_utc(spark)
+    return payloads.validate_play_payloads(Tables(spark, folder).play_payloads())
+
+
+def normalize_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted release dates read as dates, with a validity flag."""
+    from earshot.operators import payloads
+
+    use_utc(spark)
+    return payloads.normalize_release_dates(Tables(spark, folder).play_payloads())
+
+
+def payload_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected payloads per day, route and reason."""
+    from earshot.operators import payloads
+
+    use_utc(spark)
+    return payloads.payload_rejection_summary(Tables(spark, folder).play_payloads())
+
+
+def land_play_payloads(spark: SparkSession, folder: str, landing_root: str | None = None) -> DataFrame:
+    """Validate every payload, land accepted plays by arrival day and source, quarantine the rest.
+
+    Writes under ``landing_root`` (default: a new folder under the session's
+    checkpoint folder) and returns the landed plays read back.
+    """
+    from earshot.operators import payloads
+    from earshot.session import fresh_dir
+    from earshot.sources import landing
+
+    use_utc(spark)
+    root = landing_root or fresh_dir(spark, "landing")
+    landed, rejected = payloads.land_play_payloads(Tables(spark, folder).play_payloads())
+    landing.write_landed(landed, f"{root}/plays")
+    landing.write_quarantine(rejected, f"{root}/quarantine")
+    return landing.read_landed(spark, f"{root}/plays").select(*payloads.LANDED_COLUMNS)
