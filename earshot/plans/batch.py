@@ -8,6 +8,9 @@ job's result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark import StorageLevel
 
 from earshot.operators import diagnostics, marts, reports, staging, weather
 from earshot.plans.layers import Layers
@@ -243,3 +246,74 @@ def land_play_payloads(spark: SparkSession, folder: str, landing_root: str | Non
     landing.write_landed(landed, f"{root}/plays")
     landing.write_quarantine(rejected, f"{root}/quarantine")
     return landing.read_landed(spark, f"{root}/plays").select(*payloads.LANDED_COLUMNS)
+
+
+def qualified_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays detected from player samples: runs that reached 75 % of the track."""
+    from earshot.operators import playback
+
+    use_utc(spark)
+    return playback.qualified_plays(Tables(spark, folder).player_observations())
+
+
+def listener_skip_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener: runs started, runs that qualified, skips and banked time."""
+    from earshot.operators import playback
+
+    use_utc(spark)
+    return playback.listener_skip_rates(Tables(spark, folder).player_observations())
+
+
+def attach_last_fix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each qualified play with its listener's latest accurate fix at commit time."""
+    from earshot.operators import playback
+
+    use_utc(spark)
+    t = Tables(spark, folder)
+    plays = playback.qualified_plays(t.player_observations())
+    located = playback.attach_last_fix(plays, playback.filter_accurate_fixes(t.location_fixes()))
+    return located.select("listener_id", "first_seen_at", "committed_at", "latitude", "longitude", "fixed_at", "accuracy_m")
+
+
+def device_play_events(spark: SparkSession, folder: str, landing_root: str | None = None) -> DataFrame:
+    """Located, shaped play events from samples and fixes; valid ones landed, invalid quarantined.
+
+    Returns the landed events read back from ``landing_root`` (default: a
+    new folder under the session's checkpoint folder).
+    """
+    from earshot.operators import playback
+    from earshot.session import fresh_dir
+
+    use_utc(spark)
+    t = Tables(spark, folder)
+    plays = playback.qualified_plays(t.player_observations())
+    located = playback.attach_last_fix(plays, playback.filter_accurate_fixes(t.location_fixes()))
+    events = playback.device_play_events(located).persist(StorageLevel.MEMORY_AND_DISK)
+    valid, rejected = playback.check_events(events)
+    root = landing_root or fresh_dir(spark, "device-events")
+    (valid.withColumn("arrival_date", F.to_date("committed_at"))
+     .write.mode("append").partitionBy("arrival_date", "source").parquet(f"{root}/events"))
+    rejected.write.mode("append").parquet(f"{root}/quarantine")
+    events.unpersist()
+    landed = spark.read.schema(DEVICE_EVENT_SCHEMA).parquet(f"{root}/events")
+    return landed.select(*[f.name for f in DEVICE_EVENT_SCHEMA.fields if f.name != "arrival_date"])
+
+
+DEVICE_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("listener_id", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("track_id", T.StringType()),
+        T.StructField("track_name", T.StringType()),
+        T.StructField("artist_name", T.StringType()),
+        T.StructField("album_name", T.StringType()),
+        T.StructField("duration_ms", T.LongType()),
+        T.StructField("played_at", T.TimestampType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("release_date", T.DateType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("arrival_date", T.DateType()),
+        T.StructField("source", T.StringType()),
+    ]
+)
