@@ -163,3 +163,11 @@ def mart_row_counts(marts: dict[str, DataFrame]) -> DataFrame:
         )
         rows = one if rows is None else rows.unionByName(one)
     return rows
+
+
+def plays_per_hour(deduped: DataFrame) -> DataFrame:
+    """Deduplicated plays and minutes per UTC hour of play (hours without plays are absent)."""
+    from earshot.functions.measures import minutes_listened
+
+    return deduped.groupBy(F.date_trunc("hour", "played_at").alias("hour_start")).agg(
+        F.count_distinct("id").alias("plays"), minutes_listened("duration_ms").alias("minutes"))

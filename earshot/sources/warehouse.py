@@ -27,6 +27,16 @@ from earshot.session import fresh_dir
 BRONZE_PLAYS = T.StructType(list(schemas.PLAYS.fields) + [T.StructField("arrival_date", T.DateType())])
 MERGED_PLAYS = T.StructType(list(schemas.PLAYS.fields) + [T.StructField("play_date", T.DateType())])
 BRONZE_WEATHER = schemas.BRONZE_WEATHER
+ANSWERS = T.StructType(
+    [
+        T.StructField("lat_bucket", T.DoubleType()),
+        T.StructField("lon_bucket", T.DoubleType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("response_id", T.LongType()),
+        T.StructField("hourly", schemas.HOURLY),
+        T.StructField("date", T.DateType()),
+    ]
+)
 FINISHED_DAYS = T.StructType([T.StructField("arrival_date", T.DateType()), T.StructField("run_id", T.StringType())])
 
 
@@ -59,6 +69,7 @@ class Warehouse:
             ("bronze/plays_by_id", MERGED_PLAYS),
             ("log/run_log", schemas.RUN_LOG),
             ("log/finished_days", FINISHED_DAYS),
+            ("bronze/answers", ANSWERS),
         ):
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
@@ -101,7 +112,7 @@ class Warehouse:
     def merged_plays(self) -> DataFrame:
         return self.read("bronze/plays_by_id", MERGED_PLAYS)
 
-    def merge_plays(self, incoming: DataFrame) -> None:
+    def merge_plays(self, incoming: DataFrame) -> list:
         """Merge plays into the deduplicated table by id, keeping each id's earliest copy.
 
         Only play-date partitions that hold an incoming row, or a stored row
@@ -116,7 +127,7 @@ class Warehouse:
         touched_rows = stored.join(incoming_ids, "id", "left_semi").select("play_date")
         dates = [r.play_date for r in incoming.select("play_date").union(touched_rows).distinct().collect()]
         if not dates:
-            return
+            return []
         affected = stored.where(F.col("play_date").isin(dates))
         merged = earliest_copy_per_id(affected.drop("play_date").unionByName(incoming.drop("play_date")))
         merged = merged.withColumn("play_date", F.to_date("played_at"))
@@ -135,6 +146,48 @@ class Warehouse:
             self.spark.createDataFrame([], without_date).write.mode("overwrite").parquet(
                 self.path(f"bronze/plays_by_id/play_date={day.isoformat()}")
             )
+        return dates
+
+    # chosen weather answers (streaming)
+    def answers(self) -> DataFrame:
+        return self.read("bronze/answers", ANSWERS)
+
+    def merge_answers(self, incoming: DataFrame) -> list:
+        """Keep, per cell-day, the answer fetched first (then smaller response_id); return the touched dates.
+
+        Only the dates of incoming answers are rewritten, through a staging
+        folder in the shared checkpoint folder.
+        """
+        incoming = incoming.where(F.col("hourly").isNotNull()).select(*[f.name for f in ANSWERS.fields])
+        dates = [r.date for r in incoming.select("date").distinct().collect()]
+        if not dates:
+            return []
+        stored = self.answers().where(F.col("date").isin(dates))
+        both = stored.unionByName(incoming)
+        keys = ["lat_bucket", "lon_bucket", "date"]
+        best = both.groupBy(*keys).agg(F.min(F.struct("fetched_at", "response_id", "hourly")).alias("_a")).select(
+            *keys, "_a.fetched_at", "_a.response_id", "_a.hourly")
+        staging = fresh_dir(self.spark, "answers-staging")
+        best.write.partitionBy("date").parquet(staging)
+        (
+            self.spark.read.schema(ANSWERS).parquet(staging).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path("bronze/answers"))
+        )
+        return dates
+
+    def replace_dates(self, name: str, rows: DataFrame, column: str, dates: list) -> None:
+        """Overwrite the ``column`` partitions listed in ``dates`` of table ``name`` with ``rows``.
+
+        Dates without rows are emptied.
+        """
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(
+            self.path(name))
+        present = {r[0] for r in rows.select(column).distinct().collect()}
+        blank = T.StructType([f for f in rows.schema.fields if f.name != column])
+        for day in dates:
+            if day not in present:
+                self.spark.createDataFrame([], blank).write.mode("overwrite").parquet(
+                    self.path(f"{name}/{column}={day.isoformat()}"))
 
     # gold
     def publish_mart(self, name: str, df: DataFrame) -> DataFrame:

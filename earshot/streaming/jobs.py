@@ -105,3 +105,148 @@ def stream_weather_ingest(spark: SparkSession, responses_dir: str, out_root: str
 
     run_until_drained(start(chosen, f"{out_root}/_checkpoint", handle))
     return latest_per_key(read_changes(spark, changes, schemas.BRONZE_WEATHER), weather.CELL_DAY)
+
+
+HOURLY_DELTA = "hour_start timestamp, d_plays long, d_ms long, d_ms_count long"
+KEPT_STATE = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PLAYS.fields if f.name != "id")
+
+
+def _hourly_deltas_fn(order: list[str], columns: list[str]):
+    """The per-id state function, built as a closure so Python workers need no package import."""
+    kept_columns = [c for c in columns if c != "id"]
+
+    def order_key(row: dict) -> tuple:
+        # Ascending with NULL first, field by field, as Spark orders structs.
+        return tuple((row[c] is not None, row[c]) for c in order)
+
+    def deltas(key, batches, state):
+        """Keep the earliest copy of one play id; when it changes, retract its old hour and add its new one."""
+        import pandas as pd
+
+        rows = []
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                rows.append({k: (None if v is not None and not isinstance(v, str) and pd.isna(v) else v)
+                             for k, v in r.items()})
+        old = dict(zip(kept_columns, state.get)) if state.exists else None
+        best = min(rows + ([old] if old else []), key=order_key)
+        if old is not None and order_key(best) == order_key(old):
+            return
+        out = []
+        if old is not None:
+            ms = old["duration_ms"]
+            out.append((pd.Timestamp(old["played_at"]).floor("h"), -1, -(ms or 0), -(0 if ms is None else 1)))
+        ms = best["duration_ms"]
+        out.append((pd.Timestamp(best["played_at"]).floor("h"), 1, ms or 0, 0 if ms is None else 1))
+        state.update(tuple(best[c] for c in kept_columns))
+        yield pd.DataFrame(out, columns=["hour_start", "d_plays", "d_ms", "d_ms_count"])
+
+    return deltas
+
+
+def stream_hourly_plays(spark: SparkSession, plays_dir: str, out_root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Plays and minutes per UTC hour over deduplicated plays, kept current as copies land.
+
+    State per play id holds its kept copy. When an earlier copy arrives,
+    the id is retracted from its old hour and added to its new one, so each
+    id counts once, in the hour of its kept copy. Each micro-batch stores
+    its per-hour deltas; the table is their sum.
+    """
+    from earshot.functions.measures import minutes_from_ms_sum
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    use_utc(spark)
+    prefer_rocksdb_state(spark)
+    plays = stream_table(spark, plays_dir, "plays", max_files_per_trigger)
+    deltas = plays.groupBy("id").applyInPandasWithState(
+        _hourly_deltas_fn(COPY_ORDER, PLAY_COLUMNS), HOURLY_DELTA, KEPT_STATE, "append", GroupStateTimeout.NoTimeout)
+    changes = f"{out_root}/changes"
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        per_hour = df.groupBy("hour_start").agg(*[F.sum(c).alias(c) for c in ("d_plays", "d_ms", "d_ms_count")])
+        write_changes(per_hour, changes, batch_id)
+
+    run_until_drained(start(deltas, f"{out_root}/_checkpoint", handle, output_mode="append"))
+    totals = read_changes(spark, changes, T.StructType.fromDDL(HOURLY_DELTA)).groupBy("hour_start").agg(
+        F.sum("d_plays").alias("plays"), F.sum("d_ms").alias("_ms"), F.sum("d_ms_count").alias("_n"))
+    return totals.where(F.col("plays") > 0).select(
+        "hour_start", F.col("plays").cast("bigint").alias("plays"),
+        F.when(F.col("_n") > 0, minutes_from_ms_sum(F.col("_ms"))).alias("minutes"),
+    )
+
+
+ANSWER_TYPE = "struct<lat_bucket:double,lon_bucket:double,fetched_at:timestamp,response_id:bigint," \
+              "hourly:struct<time:array<string>,temperature_2m:array<double>,apparent_temperature:array<double>," \
+              "precipitation:array<double>,weather_code:array<bigint>,wind_speed_10m:array<double>>,date:date>"
+
+
+def _maintain_enriched(spark: SparkSession, out_root: str, codes: DataFrame, with_artist_mart: bool):
+    from earshot.operators import enrich, marts
+    from earshot.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, out_root)
+    wh.ensure_tables()
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        play_dates = wh.merge_plays(df.where(F.col("kind") == "play").select("play.*"))
+        weather_dates = wh.merge_answers(df.where(F.col("kind") == "weather").select("answer.*"))
+        dates = sorted(set(play_dates) | set(weather_dates))
+        if dates:
+            plays = wh.merged_plays().where(F.col("play_date").isin(dates)).drop("play_date")
+            hours = weather.explode_hourly_weather(wh.answers().where(F.col("date").isin(dates))).drop("response_id")
+            enriched = enrich.enrich_plays(staging.stage_plays(plays), hours, codes)
+            wh.replace_dates("silver/enriched", enriched, "play_date", dates)
+            if with_artist_mart:
+                wh.publish_mart("plays_by_artist", marts.plays_by_artist(read_enriched(spark, out_root)))
+        df.unpersist()
+
+    return handle
+
+
+def read_enriched(spark: SparkSession, out_root: str) -> DataFrame:
+    from earshot.operators.enrich import ENRICHED_COLUMNS
+
+    try:
+        return spark.read.parquet(f"{out_root}/silver/enriched").select(*ENRICHED_COLUMNS)
+    except Exception:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ENRICHED_COLUMNS))
+
+
+def _plays_and_answers(spark: SparkSession, plays_dir: str, responses_dir: str, max_files: int | None) -> DataFrame:
+    plays = stream_table(spark, plays_dir, "plays", max_files).select(
+        F.lit("play").alias("kind"), F.struct(*PLAY_COLUMNS).alias("play"), F.lit(None).cast(ANSWER_TYPE).alias("answer"))
+    answers = stream_table(spark, responses_dir, "weather_responses", max_files).select(
+        F.lit("weather").alias("kind"),
+        F.lit(None).cast(schemas.PLAYS.simpleString()).alias("play"),
+        F.struct("lat_bucket", "lon_bucket", "fetched_at", "response_id", "hourly", "date").alias("answer"),
+    )
+    return plays.unionByName(answers)
+
+
+def stream_enrich_plays(spark: SparkSession, plays_dir: str, responses_dir: str, codes: DataFrame, out_root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the enriched fact current as plays and weather answers arrive, in either order.
+
+    Each micro-batch merges new plays into the id-deduplicated table and new
+    answers into the per-cell-day answer table, both partitioned by date,
+    then recomputes the enriched rows of just the play dates it touched. A
+    play whose weather arrives later is rewritten with it; plays without
+    weather keep NULL weather columns.
+    """
+    use_utc(spark)
+    stream = _plays_and_answers(spark, plays_dir, responses_dir, max_files_per_trigger)
+    run_until_drained(start(stream, f"{out_root}/_checkpoint", _maintain_enriched(spark, out_root, codes, False),
+                            output_mode="append"))
+    return read_enriched(spark, out_root)
+
+
+def stream_plays_by_artist(spark: SparkSession, plays_dir: str, responses_dir: str, codes: DataFrame,
+                           out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the artist mart current from the enriched stream, rebuilding it after each changed batch."""
+    use_utc(spark)
+    stream = _plays_and_answers(spark, plays_dir, responses_dir, max_files_per_trigger)
+    run_until_drained(start(stream, f"{out_root}/_checkpoint", _maintain_enriched(spark, out_root, codes, True),
+                            output_mode="append"))
+    return spark.read.parquet(f"{out_root}/gold/plays_by_artist")
