@@ -121,6 +121,12 @@ def with_checks(payloads: DataFrame) -> DataFrame:
     errors = F.when(~F.col("_object"), F.array(F.lit("not_object"))).otherwise(
         F.array_sort(F.array_distinct(F.array_compact(F.array(*codes))))
     )
+    # spark_partition_id() >= 0 always holds. It only marks the column as
+    # nondeterministic, which stops the optimizer from copying the checks (and
+    # the JSON parse inside them) into every filter or grouping that uses the
+    # result; the checks are then evaluated once per row in one generated
+    # projection.
+    errors = F.when(F.spark_partition_id() >= 0, errors)
     return p.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
 
 
@@ -165,10 +171,18 @@ def land_play_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def payload_rejection_summary(payloads: DataFrame) -> DataFrame:
-    """Rejected payloads per UTC day, route and error code."""
-    rejected = with_checks(payloads).where(~F.col("accepted"))
+    """Rejected payloads per UTC day, route and error code.
+
+    Payloads are first counted per (day, route, list of codes): there are
+    few distinct lists, so this pre-aggregation shrinks the data before the
+    codes are exploded. Accepted payloads have an empty list and vanish in
+    the explode.
+    """
+    per_list = with_checks(payloads).groupBy(
+        F.to_date("received_at").alias("received_date"), "route", "errors"
+    ).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        rejected.select(F.to_date("received_at").alias("received_date"), "route", F.explode("errors").alias("error"))
+        per_list.select("received_date", "route", F.explode("errors").alias("error"), "_n")
         .groupBy("received_date", "route", "error")
-        .agg(F.count(F.lit(1)).alias("payloads"))
+        .agg(F.sum("_n").cast("bigint").alias("payloads"))
     )
