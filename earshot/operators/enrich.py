@@ -22,8 +22,10 @@ def join_weather(staged: DataFrame, bronze_weather: DataFrame, flag: bool = Fals
     """Left equi-join on cell, UTC date and hour; NULL keys never match.
 
     A plain equi-join lets the planner pick the strategy from measured
-    sizes, and lets adaptive execution split a hot cell's partition.
-    Duplicate weather rows multiply plays, as the data checks expect.
+    sizes (broadcast only under Spark's size threshold), and lets adaptive
+    execution split a hot cell's partition. Plays with a NULL key bypass
+    the join. Duplicate weather rows multiply plays, as the data checks
+    expect.
     """
     weather = bronze_weather.select(
         F.col("lat_bucket").alias("_w_lat"),
@@ -33,16 +35,24 @@ def join_weather(staged: DataFrame, bronze_weather: DataFrame, flag: bool = Fals
         *WEATHER_VALUES,
     )
     plays = staged.withColumn("play_date", cal.play_date("played_at"))
+    # Plays without a complete key can never match. They skip the join (and
+    # its shuffle) instead of piling up in the partition NULL keys hash to.
+    complete = F.col("lat_bucket").isNotNull() & F.col("lon_bucket").isNotNull() & F.col("hour").isNotNull()
+    keyed = plays.where(complete)
+    unkeyed = plays.where(~complete)
     cond = (
-        (plays["lat_bucket"] == weather["_w_lat"])
-        & (plays["lon_bucket"] == weather["_w_lon"])
-        & (plays["play_date"] == weather["_w_date"])
-        & (plays["hour"] == weather["_w_hour"])
+        (keyed["lat_bucket"] == weather["_w_lat"])
+        & (keyed["lon_bucket"] == weather["_w_lon"])
+        & (keyed["play_date"] == weather["_w_date"])
+        & (keyed["hour"] == weather["_w_hour"])
     )
-    joined = plays.join(weather, cond, "left")
+    joined = keyed.join(weather, cond, "left").drop("_w_lat", "_w_lon", "_w_date")
+    missing = unkeyed.select("*", F.lit(None).cast("bigint").alias("_w_hour"),
+                             *[F.lit(None).cast(weather.schema[c].dataType).alias(c) for c in WEATHER_VALUES])
+    joined = joined.unionByName(missing)
     if flag:
         joined = joined.withColumn("weather_matched", F.col("_w_hour").isNotNull())
-    return joined.drop("_w_lat", "_w_lon", "_w_date", "_w_hour")
+    return joined.drop("_w_hour")
 
 
 def join_weather_codes(plays: DataFrame, codes: DataFrame) -> DataFrame:

@@ -43,6 +43,12 @@ def _plays(spark, samples):
         ([(0, "playing", "A"), (160, "paused", "A"), (170, "playing", "A"), (200, "playing", "B", 1000.0)], [("A", 0, 150)]),
         ([(0, "playing", "A"), (100, "playing", "A", 200.0, False), (110, "playing", "A"), (300, "playing", "B", 1000.0)], [("A", 110, 260)]),
         ([(0, "playing", "A"), (100, "interrupted", "A"), (160, "paused", "A")], [("A", 0, 150)]),
+        # Runs across midnight (T0 is noon): a run opened on one day and closed two days later.
+        ([(43100, "playing", "A"), (43300, "playing", "B", 1000.0)], [("A", 43100, 43250)]),
+        ([(43100, "paused", "A"), (43150, "seekingForward", "A"), (86400 + 43100, "playing", "A"),
+          (2 * 86400 + 43100, "stopped", "A"), (2 * 86400 + 43200, "playing", "C")], [("A", 43100, 86400 + 43250)]),
+        ([(43190, "playing", "A"), (43210, "playing", "A"), (43220, "stopped", None), (43230, "playing", "A"),
+          (43400, "playing", "B", 1000.0)], [("A", 43230, 43380)]),
     ],
 )
 def test_timelines(spark, samples, expected):
@@ -111,3 +117,17 @@ def test_device_events_are_stable_and_shaped(spark, sf0001):
     assert len({r.id for r in a.values()}) == len(a)
     for r in a.values():
         assert r.played_at.microsecond == 0 and r.album_name is not None and r.source == "ios"
+
+
+def test_fix_from_an_earlier_day_is_carried(spark):
+    day = dt.timedelta(days=1)
+    plays = spark.createDataFrame(
+        [(1, T0 + 3 * day, T0 + 3 * day), (1, T0 - day, T0 - day), (2, T0, T0)],
+        "listener_id bigint, first_seen_at timestamp, committed_at timestamp")
+    fixes = spark.createDataFrame(
+        [(1, T0, 5.0, 5.0, 20.0), (1, T0, 4.0, 4.0, 20.0), (1, T0, 9.0, 9.0, 10.0), (1, T0 + day, 6.0, 6.0, 900.0),
+         (2, T0 + day, 7.0, 7.0, 1.0)],
+        "listener_id bigint, fixed_at timestamp, latitude double, longitude double, accuracy_m double")
+    got = {(r.listener_id, r.committed_at): r.latitude
+           for r in playback.attach_last_fix(plays, playback.filter_accurate_fixes(fixes)).collect()}
+    assert got == {(1, T0 + 3 * day): 9.0, (1, T0 - day): None, (2, T0): None}
