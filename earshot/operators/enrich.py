@@ -23,8 +23,8 @@ def join_weather(staged: DataFrame, bronze_weather: DataFrame, flag: bool = Fals
 
     A plain equi-join lets the planner pick the strategy from measured
     sizes (broadcast only under Spark's size threshold), and lets adaptive
-    execution split a hot cell's partition. Plays with a NULL key bypass
-    the join. Duplicate weather rows multiply plays, as the data checks
+    execution split a hot cell's partition. Plays with a NULL key are
+    spread out rather than hashed together. Duplicate weather rows multiply plays, as the data checks
     expect.
     """
     weather = bronze_weather.select(
@@ -35,24 +35,22 @@ def join_weather(staged: DataFrame, bronze_weather: DataFrame, flag: bool = Fals
         *WEATHER_VALUES,
     )
     plays = staged.withColumn("play_date", cal.play_date("played_at"))
-    # Plays without a complete key can never match. They skip the join (and
-    # its shuffle) instead of piling up in the partition NULL keys hash to.
+    # A play without a complete key can never match. Its latitude key is
+    # replaced by a value outside [-90, 90] spread by the play id, so such
+    # plays scatter over partitions instead of piling up where NULL hashes.
     complete = F.col("lat_bucket").isNotNull() & F.col("lon_bucket").isNotNull() & F.col("hour").isNotNull()
-    keyed = plays.where(complete)
-    unkeyed = plays.where(~complete)
+    no_match = F.lit(-1000.0) - F.pmod(F.xxhash64("id"), F.lit(997)).cast("double")
+    plays = plays.withColumn("_lat_key", F.when(complete, F.col("lat_bucket")).otherwise(no_match))
     cond = (
-        (keyed["lat_bucket"] == weather["_w_lat"])
-        & (keyed["lon_bucket"] == weather["_w_lon"])
-        & (keyed["play_date"] == weather["_w_date"])
-        & (keyed["hour"] == weather["_w_hour"])
+        (plays["_lat_key"] == weather["_w_lat"])
+        & (plays["lon_bucket"] == weather["_w_lon"])
+        & (plays["play_date"] == weather["_w_date"])
+        & (plays["hour"] == weather["_w_hour"])
     )
-    joined = keyed.join(weather, cond, "left").drop("_w_lat", "_w_lon", "_w_date")
-    missing = unkeyed.select("*", F.lit(None).cast("bigint").alias("_w_hour"),
-                             *[F.lit(None).cast(weather.schema[c].dataType).alias(c) for c in WEATHER_VALUES])
-    joined = joined.unionByName(missing)
+    joined = plays.join(weather, cond, "left")
     if flag:
         joined = joined.withColumn("weather_matched", F.col("_w_hour").isNotNull())
-    return joined.drop("_w_hour")
+    return joined.drop("_lat_key", "_w_lat", "_w_lon", "_w_date", "_w_hour")
 
 
 def join_weather_codes(plays: DataFrame, codes: DataFrame) -> DataFrame:

@@ -319,6 +319,11 @@ SELECT id, arrived_at, source,
        || '/plays_' || strftime(arrived_at, '%Y%m%dT%H%M%SZ') || '.json' AS object_key
 FROM plays"""
 
+PLAYS_PER_HOUR_SQL = "WITH " + DEDUPED_CTE + f"""
+SELECT date_trunc('hour', played_at) AS hour_start, count(DISTINCT id) AS plays,
+       CASE WHEN count(duration_ms) = 0 THEN NULL ELSE {_minutes('sum(duration_ms)')} END AS minutes
+FROM deduped GROUP BY 1"""
+
 # Statement per job name; the approximate marts have no exact statement.
 BY_QUERY = {
     "dedup_plays": DEDUP_PLAYS_SQL,
@@ -351,4 +356,5 @@ BY_QUERY = {
     "track_name_conflicts": TRACK_NAME_CONFLICTS_SQL,
     "filter_accurate_fixes": FILTER_ACCURATE_FIXES_SQL,
     "raw_object_keys": RAW_OBJECT_KEYS_SQL,
+    "plays_per_hour": PLAYS_PER_HOUR_SQL,
 }

@@ -317,3 +317,8 @@ DEVICE_EVENT_SCHEMA = T.StructType(
         T.StructField("source", T.StringType()),
     ]
 )
+
+
+def plays_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated plays and minutes per UTC hour of play."""
+    return reports.plays_per_hour(Layers(spark, folder).deduped)
