@@ -85,24 +85,24 @@ def album_rotation(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_plays_by_artist(spark: SparkSession, folder: str) -> DataFrame:
     """Artist mart with sketched distinct-track counts."""
-    return marts.approx_plays_by_artist(Layers(spark, folder).enriched)
+    return marts.approx_plays_by_artist(Layers(spark, folder).enriched_table)
 
 
 def approx_plays_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Location mart with sketched distinct-artist counts."""
-    return marts.approx_plays_by_location(Layers(spark, folder).enriched)
+    return marts.approx_plays_by_location(Layers(spark, folder).enriched_table)
 
 
 def summary_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of the dashboard."""
     layers = Layers(spark, folder)
-    return reports.summary_figures(layers.artist_mart, layers.enriched)
+    return reports.summary_figures(layers.artist_mart, layers.enriched_table)
 
 
 def approx_summary_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures with a sketched count of distinct track names."""
     layers = Layers(spark, folder)
-    return reports.approx_summary_figures(layers.artist_mart, layers.enriched)
+    return reports.approx_summary_figures(layers.artist_mart, layers.enriched_table)
 
 
 def weather_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +147,13 @@ def play_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each of the four marts."""
-    return reports.mart_row_counts(Layers(spark, folder).marts())
+    layers = Layers(spark, folder)
+    return reports.mart_row_counts({
+        "plays_by_artist": layers.artist_mart,
+        "plays_by_weather": marts.plays_by_weather(layers.enriched_table),
+        "plays_by_location": layers.location_mart,
+        "album_rotation": marts.album_rotation(layers.enriched_table),
+    })
 
 
 def weather_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,8 +207,14 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     from earshot.operators import quality
 
     layers = Layers(spark, folder)
+    marts_built = {
+        "plays_by_artist": layers.artist_mart,
+        "plays_by_weather": marts.plays_by_weather(layers.enriched_table),
+        "plays_by_location": layers.location_mart,
+        "album_rotation": marts.album_rotation(layers.enriched_table),
+    }
     return quality.quality_suite(
-        layers.staged, staging.stage_weather(layers.bronze_weather), layers.enriched, layers.marts()
+        layers.staged, staging.stage_weather(layers.bronze_weather), layers.enriched_table, marts_built
     )
 
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import enrich, marts, staging, weather
-from earshot.session import use_utc
+from earshot.session import materialize, use_utc
 from earshot.sources.tables import Tables
 
 
@@ -48,10 +48,15 @@ class Layers:
     def enriched(self) -> DataFrame:
         return self.enriched_flagged.drop("weather_matched")
 
+    @cached_property
+    def enriched_table(self) -> DataFrame:
+        """The enriched fact written once, for jobs that aggregate it several ways."""
+        return materialize(self.enriched, "enriched")
+
     # gold
     @cached_property
     def artist_mart(self) -> DataFrame:
-        return marts.plays_by_artist(self.enriched)
+        return marts.plays_by_artist(self.enriched_table)
 
     @cached_property
     def weather_mart(self) -> DataFrame:
@@ -59,7 +64,7 @@ class Layers:
 
     @cached_property
     def location_mart(self) -> DataFrame:
-        return marts.plays_by_location(self.enriched)
+        return marts.plays_by_location(self.enriched_table)
 
     @cached_property
     def album_mart(self) -> DataFrame:

@@ -36,3 +36,19 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one run."""
     return f"{shared_dir(spark)}/earshot/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used where several aggregations read the same expensive intermediate:
+    each then scans only the columns it needs instead of recomputing it.
+    Without a shared folder the DataFrame is returned as it is.
+    """
+    spark = df.sparkSession
+    try:
+        path = fresh_dir(spark, label)
+    except RuntimeError:
+        return df
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
