@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.session import materialize
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order)."""
@@ -23,6 +25,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
+    # Partition ids and local positions are only meaningful for one
+    # evaluation of the range partitioning, so it is written once and both
+    # the partition sizes and the rows are read from that copy.
+    ranged = materialize(ranged, "ranked")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

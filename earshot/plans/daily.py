@@ -62,7 +62,10 @@ def rebuild(wh: Warehouse, codes: DataFrame) -> tuple[dict[str, DataFrame], Data
     bronze = wh.bronze_plays().drop("arrival_date")
     staged = staging.stage_plays(staging.dedup_plays(bronze))
     bronze_weather = wh.bronze_weather()
-    enriched = enrich.enrich_plays(staged, bronze_weather, codes).persist(StorageLevel.MEMORY_AND_DISK)
+    # The enriched fact is written once as a silver table and published as a
+    # view over it; the marts and checks scan it instead of recomputing it.
+    enrich.enrich_plays(staged, bronze_weather, codes).write.mode("overwrite").parquet(wh.path("silver/enriched_plays"))
+    enriched = spark.read.parquet(wh.path("silver/enriched_plays"))
     enriched.createOrReplaceTempView("enriched_plays")
     published = {
         "plays_by_artist": wh.publish_mart("plays_by_artist", marts.plays_by_artist(enriched)),
@@ -72,7 +75,6 @@ def rebuild(wh: Warehouse, codes: DataFrame) -> tuple[dict[str, DataFrame], Data
     }
     checks = quality.quality_suite(staged, staging.stage_weather(bronze_weather), enriched, published)
     checks = spark.createDataFrame(checks.collect(), checks.schema)
-    enriched.unpersist()
     return published, checks
 
 
@@ -266,8 +268,11 @@ def dashboard_refresh(spark: SparkSession, warehouse_root: str, codes: DataFrame
     use_utc(spark)
     wh = Warehouse(spark, warehouse_root)
     gold = {name: spark.read.parquet(wh.path(f"gold/{name}")) for name in reports.MART_NAMES}
-    staged = staging.stage_plays(staging.dedup_plays(wh.bronze_plays().drop("arrival_date")))
-    enriched = enrich.enrich_plays(staged, wh.bronze_weather(), codes)
+    if _exists(wh, "silver/enriched_plays"):
+        enriched = spark.read.parquet(wh.path("silver/enriched_plays"))
+    else:
+        staged = staging.stage_plays(staging.dedup_plays(wh.bronze_plays().drop("arrival_date")))
+        enriched = enrich.enrich_plays(staged, wh.bronze_weather(), codes)
 
     def widget(name: str, df: DataFrame, position, label, value, text=None) -> DataFrame:
         pos = F.col(position) if isinstance(position, str) else position
