@@ -132,11 +132,12 @@ class Warehouse:
         merged = earliest_copy_per_id(affected.drop("play_date").unionByName(incoming.drop("play_date")))
         merged = merged.withColumn("play_date", F.to_date("played_at"))
         staging = fresh_dir(self.spark, "merge-staging")
-        merged.write.partitionBy("play_date").parquet(staging)
+        merged.repartition("play_date").write.partitionBy("play_date").parquet(staging)
         # Dates whose every row moved away must be emptied as well: rewrite
         # each affected date, possibly with no rows.
         restaged = self.spark.read.schema(MERGED_PLAYS).parquet(staging)
-        emptied = [d for d in dates if d not in {r.play_date for r in restaged.select("play_date").distinct().collect()}]
+        present = {r.play_date for r in restaged.select("play_date").distinct().collect()}
+        emptied = [d for d in dates if d not in present]
         (
             restaged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("play_date").parquet(self.path("bronze/plays_by_id"))
@@ -168,7 +169,7 @@ class Warehouse:
         best = both.groupBy(*keys).agg(F.min(F.struct("fetched_at", "response_id", "hourly")).alias("_a")).select(
             *keys, "_a.fetched_at", "_a.response_id", "_a.hourly")
         staging = fresh_dir(self.spark, "answers-staging")
-        best.write.partitionBy("date").parquet(staging)
+        best.repartition("date").write.partitionBy("date").parquet(staging)
         (
             self.spark.read.schema(ANSWERS).parquet(staging).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path("bronze/answers"))
@@ -180,8 +181,8 @@ class Warehouse:
 
         Dates without rows are emptied.
         """
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(
-            self.path(name))
+        rows.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            column).parquet(self.path(name))
         present = {r[0] for r in rows.select(column).distinct().collect()}
         blank = T.StructType([f for f in rows.schema.fields if f.name != column])
         for day in dates:
