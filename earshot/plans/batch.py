@@ -334,3 +334,11 @@ DEVICE_EVENT_SCHEMA = T.StructType(
 def plays_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated plays and minutes per UTC hour of play."""
     return reports.plays_per_hour(Layers(spark, folder).deduped)
+
+
+def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening sessions of each listener: plays grouped until a 30-minute silence."""
+    from earshot.operators import playback
+
+    use_utc(spark)
+    return playback.listening_sessions(playback.qualified_plays(Tables(spark, folder).player_observations()))

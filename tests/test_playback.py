@@ -131,3 +131,28 @@ def test_fix_from_an_earlier_day_is_carried(spark):
     got = {(r.listener_id, r.committed_at): r.latitude
            for r in playback.attach_last_fix(plays, playback.filter_accurate_fixes(fixes)).collect()}
     assert got == {(1, T0 + 3 * day): 9.0, (1, T0 - day): None, (2, T0): None}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sessions_split_at_silences(spark, which, request):
+    folder = request.getfixturevalue(which)
+    plays = sorted(playback_rules.qualified(_table(folder, "player_observations")), key=lambda p: (p[0], p[1]))
+    gap = dt.timedelta(minutes=30)
+    expected, current = [], None
+    for lid, first, committed, track, *rest in plays:
+        duration = rest[3]
+        if current is None or current["lid"] != lid or first >= current["edge"]:
+            current = {"lid": lid, "start": first, "end": committed, "n": 0, "tracks": set(), "secs": 0.0,
+                       "edge": first + gap, "has": False}
+            expected.append(current)
+        current["end"] = max(current["end"], committed)
+        current["edge"] = max(current["edge"], first + gap)
+        current["n"] += 1
+        current["tracks"].add(track)
+        if duration is not None:
+            current["secs"] += duration
+            current["has"] = True
+    want = sorted((e["lid"], e["start"], e["end"], e["n"], len(e["tracks"])) for e in expected)
+    got = sorted((r.listener_id, r.session_start, r.session_end, r.plays, r.distinct_tracks)
+                 for r in batch.listening_sessions(spark, folder).collect())
+    assert got == want
