@@ -6,7 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from earshot.operators import reports, staging, weather
+from earshot.operators import reports
 from earshot.plans import batch
 from earshot.sources.tables import Tables
 from earshot.streaming import jobs
