@@ -211,6 +211,33 @@ class Warehouse:
         days.select(*[f.name for f in FINISHED_DAYS.fields]).write.mode("append").parquet(self.path("log/finished_days"))
 
 
+def load_table(df: DataFrame, path: str, required: list[str], mode: str = "append",
+               partition_by: list[str] | None = None) -> bool:
+    """Load ``df`` into the Parquet table at ``path`` under a required-column check.
+
+    ``mode`` is ``append``, ``truncate`` (replace the whole table) or
+    ``replace_partitions`` (overwrite only the partitions present in ``df``).
+    Empty input is skipped and leaves the table unchanged; returns whether
+    anything was written.
+    """
+    if df.isEmpty():
+        return False
+    check_required(df, required, path)
+    writer = df.write
+    if mode == "append":
+        writer = writer.mode("append")
+    elif mode == "truncate":
+        writer = writer.mode("overwrite")
+    elif mode == "replace_partitions":
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        raise ValueError(f"unknown load mode: {mode}")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True
+
+
 def row_counts_json(counts: dict[str, int]) -> str:
     """``{"plays_by_artist": n, ...}`` with ', ' and ': ' separators, in the given key order."""
     return json.dumps(counts, separators=(", ", ": "))

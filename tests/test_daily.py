@@ -91,3 +91,19 @@ def test_daily_refresh_logs_and_skips_empty_days(spark, sf0001, tmp_path):
     log = daily.append_run_log(spark, Layers(spark, sf0001).marts(), wh, "dag", "run-3", "load_weather")
     last = log.where("run_id = 'run-3'").first()
     assert (last.status, last.task_failed, last.row_counts) == ("failure", "load_weather", "{}")
+
+
+def test_load_table_modes(spark, tmp_path):
+    import pytest
+
+    from earshot.sources.warehouse import MissingRequiredValues, load_table
+
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert load_table(rows, path, ["k"], "append")
+    assert not load_table(rows.limit(0), path, ["k"], "truncate")
+    assert spark.read.parquet(path).count() == 2
+    assert load_table(rows.limit(1), path, ["k"], "truncate")
+    assert spark.read.parquet(path).count() == 1
+    with pytest.raises(MissingRequiredValues):
+        load_table(spark.createDataFrame([(None, "c")], "k int, v string"), path, ["k"], "append")
