@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,7 +72,16 @@ class Warehouse:
             ("log/finished_days", FINISHED_DAYS),
             ("bronze/answers", ANSWERS),
         ):
-            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+            if not self.exists(name):
+                self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+
+    def exists(self, name: str) -> bool:
+        """Whether table ``name`` has been created (listing the folder, no job)."""
+        try:
+            self.spark.read.schema("x int").parquet(self.path(name))
+            return True
+        except AnalysisException:
+            return False
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
