@@ -324,6 +324,78 @@ SELECT date_trunc('hour', played_at) AS hour_start, count(DISTINCT id) AS plays,
        CASE WHEN count(duration_ms) = 0 THEN NULL ELSE {_minutes('sum(duration_ms)')} END AS minutes
 FROM deduped GROUP BY 1"""
 
+def _jt(field: str) -> str:
+    return f"json_type(body, '$.{field}')"
+
+
+def _string_checks(field: str) -> str:
+    t = _jt(field)
+    return (f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN 'missing:{field}' "
+            f"WHEN {t} <> 'VARCHAR' THEN 'type:{field}' END")
+
+
+_DURATION = """(CASE
+    WHEN json_type(body, '$.duration_ms') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(body, '$.duration_ms') AS HUGEINT)
+    WHEN json_type(body, '$.duration_ms') = 'DOUBLE'
+         AND TRY_CAST(json_extract(body, '$.duration_ms') AS DOUBLE) = floor(TRY_CAST(json_extract(body, '$.duration_ms') AS DOUBLE))
+         THEN TRY_CAST(TRY_CAST(json_extract(body, '$.duration_ms') AS DOUBLE) AS HUGEINT)
+    WHEN json_type(body, '$.duration_ms') = 'VARCHAR' AND regexp_full_match(json_extract_string(body, '$.duration_ms'), '[0-9]+')
+         THEN TRY_CAST(json_extract_string(body, '$.duration_ms') AS HUGEINT)
+  END)"""
+
+_PLAYED_AT = """(CASE
+    WHEN json_type(body, '$.played_at') = 'VARCHAR'
+         AND regexp_full_match(json_extract_string(body, '$.played_at'),
+             '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?')
+         THEN TRY_CAST(json_extract_string(body, '$.played_at') AS TIMESTAMPTZ)
+    WHEN json_type(body, '$.played_at') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN to_timestamp(TRY_CAST(json_extract(body, '$.played_at') AS DOUBLE))
+  END)"""
+
+_RELEASE_OK = """(CASE
+    WHEN json_type(body, '$.release_date') = 'NULL' THEN true
+    WHEN json_type(body, '$.release_date') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(body, '$.release_date') AS BIGINT) BETWEEN 1 AND 9999
+    WHEN json_type(body, '$.release_date') = 'VARCHAR' THEN (
+         regexp_full_match(json_extract_string(body, '$.release_date'), '[0-9]{4}')
+             AND TRY_CAST(json_extract_string(body, '$.release_date') AS INTEGER) >= 1)
+      OR (regexp_full_match(json_extract_string(body, '$.release_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND TRY_CAST(json_extract_string(body, '$.release_date') AS DATE) IS NOT NULL)
+      OR (regexp_full_match(json_extract_string(body, '$.release_date'),
+                            '[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00(\\.0+)?(Z|\\+00:00)')
+             AND TRY_CAST(left(json_extract_string(body, '$.release_date'), 10) AS DATE) IS NOT NULL)
+    ELSE false
+  END)"""
+
+
+def _coordinate_checks(field: str, bound: int) -> list[str]:
+    t = _jt(field)
+    value = f"TRY_CAST(json_extract(body, '$.{field}') AS DOUBLE)"
+    return [
+        f"CASE WHEN {t} IS NOT NULL AND {t} NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN 'type:{field}' END",
+        f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND ({value} < -{bound} OR {value} > {bound}) "
+        f"THEN 'range:{field}' END",
+    ]
+
+
+_CODES = [_string_checks(f) for f in ["id", "track_id", "track_name", "artist_name", "album_name"]] + [
+    "CASE WHEN json_type(body, '$.duration_ms') IS NULL THEN 'missing:duration_ms' END",
+    f"CASE WHEN json_type(body, '$.duration_ms') IS NOT NULL AND {_DURATION} IS NULL THEN 'type:duration_ms' END",
+    f"CASE WHEN {_DURATION} < 0 THEN 'range:duration_ms' END",
+    "CASE WHEN json_type(body, '$.played_at') IS NULL THEN 'missing:played_at' END",
+    f"CASE WHEN json_type(body, '$.played_at') IS NOT NULL AND {_PLAYED_AT} IS NULL THEN 'type:played_at' END",
+    f"CASE WHEN json_type(body, '$.release_date') IS NOT NULL AND NOT {_RELEASE_OK} THEN 'type:release_date' END",
+    *_coordinate_checks("latitude", 90),
+    *_coordinate_checks("longitude", 180),
+]
+
+VALIDATE_PLAY_PAYLOADS_SQL = f"""
+SELECT payload_id, len(errors) = 0 AS accepted, errors FROM (
+  SELECT payload_id,
+         CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN ['not_object']
+              ELSE list_sort(list_distinct(list_filter([{', '.join(_CODES)}], lambda x: x IS NOT NULL))) END AS errors
+  FROM play_payloads)"""
+
 # Statement per job name; the approximate marts have no exact statement.
 BY_QUERY = {
     "dedup_plays": DEDUP_PLAYS_SQL,
@@ -357,4 +429,5 @@ BY_QUERY = {
     "filter_accurate_fixes": FILTER_ACCURATE_FIXES_SQL,
     "raw_object_keys": RAW_OBJECT_KEYS_SQL,
     "plays_per_hour": PLAYS_PER_HOUR_SQL,
+    "validate_play_payloads": VALIDATE_PLAY_PAYLOADS_SQL,
 }
