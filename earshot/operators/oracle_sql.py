@@ -396,6 +396,39 @@ SELECT payload_id, len(errors) = 0 AS accepted, errors FROM (
               ELSE list_sort(list_distinct(list_filter([{', '.join(_CODES)}], lambda x: x IS NOT NULL))) END AS errors
   FROM play_payloads)"""
 
+PAYLOAD_REJECTION_SUMMARY_SQL = f"""
+SELECT CAST(received_at AS DATE) AS received_date, route, error, count(*) AS payloads
+FROM (SELECT received_at, route, unnest(errors) AS error
+      FROM play_payloads JOIN ({VALIDATE_PLAY_PAYLOADS_SQL}) v USING (payload_id))
+GROUP BY ALL"""
+
+_RELEASE_DATE = """(CASE
+    WHEN json_type(body, '$.release_date') IN ('BIGINT', 'UBIGINT')
+         AND TRY_CAST(json_extract(body, '$.release_date') AS BIGINT) BETWEEN 1 AND 9999
+         THEN make_date(TRY_CAST(json_extract(body, '$.release_date') AS INTEGER), 1, 1)
+    WHEN json_type(body, '$.release_date') = 'VARCHAR'
+         AND regexp_full_match(json_extract_string(body, '$.release_date'), '[0-9]{4}')
+         AND TRY_CAST(json_extract_string(body, '$.release_date') AS INTEGER) >= 1
+         THEN make_date(TRY_CAST(json_extract_string(body, '$.release_date') AS INTEGER), 1, 1)
+    WHEN json_type(body, '$.release_date') = 'VARCHAR'
+         AND regexp_full_match(json_extract_string(body, '$.release_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(json_extract_string(body, '$.release_date') AS DATE)
+    WHEN json_type(body, '$.release_date') = 'VARCHAR'
+         AND regexp_full_match(json_extract_string(body, '$.release_date'),
+                               '[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00(\\.0+)?(Z|\\+00:00)')
+         THEN TRY_CAST(left(json_extract_string(body, '$.release_date'), 10) AS DATE)
+  END)"""
+
+NORMALIZE_RELEASE_DATES_SQL = f"""
+SELECT payload_id,
+       CASE json_type(body, '$.release_date') WHEN 'NULL' THEN NULL
+            WHEN 'VARCHAR' THEN json_extract_string(body, '$.release_date')
+            ELSE CAST(json_extract(body, '$.release_date') AS VARCHAR) END AS raw,
+       {_RELEASE_DATE} AS release_date,
+       {_RELEASE_OK} AS valid
+FROM play_payloads
+WHERE coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' AND json_type(body, '$.release_date') IS NOT NULL"""
+
 # Statement per job name; the approximate marts have no exact statement.
 BY_QUERY = {
     "dedup_plays": DEDUP_PLAYS_SQL,
@@ -430,4 +463,6 @@ BY_QUERY = {
     "raw_object_keys": RAW_OBJECT_KEYS_SQL,
     "plays_per_hour": PLAYS_PER_HOUR_SQL,
     "validate_play_payloads": VALIDATE_PLAY_PAYLOADS_SQL,
+    "payload_rejection_summary": PAYLOAD_REJECTION_SUMMARY_SQL,
+    "normalize_release_dates": NORMALIZE_RELEASE_DATES_SQL,
 }
