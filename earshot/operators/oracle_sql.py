@@ -429,6 +429,22 @@ SELECT payload_id,
 FROM play_payloads
 WHERE coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' AND json_type(body, '$.release_date') IS NOT NULL"""
 
+def _coordinate_value(field: str) -> str:
+    return (f"CASE WHEN json_type(body, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract(body, '$.{field}') AS DOUBLE) END")
+
+
+LAND_PLAY_PAYLOADS_SQL = f"""
+SELECT p.payload_id,
+       json_extract_string(body, '$.id') AS id, json_extract_string(body, '$.track_id') AS track_id,
+       json_extract_string(body, '$.track_name') AS track_name, json_extract_string(body, '$.artist_name') AS artist_name,
+       json_extract_string(body, '$.album_name') AS album_name,
+       CAST({_DURATION} AS BIGINT) AS duration_ms, {_PLAYED_AT} AS played_at, {_RELEASE_DATE} AS release_date,
+       {_coordinate_value('latitude')} AS latitude, {_coordinate_value('longitude')} AS longitude,
+       route AS source, received_at AS arrived_at
+FROM play_payloads p JOIN ({VALIDATE_PLAY_PAYLOADS_SQL}) v USING (payload_id)
+WHERE v.accepted"""
+
 # Statement per job name; the approximate marts have no exact statement.
 BY_QUERY = {
     "dedup_plays": DEDUP_PLAYS_SQL,
@@ -465,4 +481,26 @@ BY_QUERY = {
     "validate_play_payloads": VALIDATE_PLAY_PAYLOADS_SQL,
     "payload_rejection_summary": PAYLOAD_REJECTION_SUMMARY_SQL,
     "normalize_release_dates": NORMALIZE_RELEASE_DATES_SQL,
+    "land_play_payloads": LAND_PLAY_PAYLOADS_SQL,
+}
+
+INGESTED_PLAYS_SQL = f"""
+SELECT {BRONZE_COLUMNS}, coalesce(source, 'ios') AS source, CAST(arrived_at AS DATE) AS arrival_date FROM plays"""
+
+RAW_ZONE_PLAYS_SQL = f"SELECT {BRONZE_COLUMNS}, coalesce(source, 'ios') AS source FROM plays"
+
+# Jobs whose result equals a statement above when they have read every table
+# in full: streams (after their input is drained) and warehouse jobs run for
+# every arrival day.
+EQUIVALENT_RESULTS = {
+    "stream_land_play_payloads": LAND_PLAY_PAYLOADS_SQL,
+    "stream_dedup_plays": DEDUP_PLAYS_SQL,
+    "stream_location_hour_buckets": LOCATION_HOUR_BUCKETS_SQL,
+    "stream_weather_ingest": INGEST_WEATHER_RESPONSES_SQL,
+    "stream_enrich_plays": ENRICH_PLAYS_SQL,
+    "stream_plays_by_artist": PLAYS_BY_ARTIST_SQL,
+    "stream_hourly_plays": PLAYS_PER_HOUR_SQL,
+    "upsert_bronze_plays": DEDUP_PLAYS_SQL,
+    "ingest_arrival_day": INGESTED_PLAYS_SQL,
+    "read_raw_zone": RAW_ZONE_PLAYS_SQL,
 }
