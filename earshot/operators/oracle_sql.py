@@ -504,3 +504,82 @@ EQUIVALENT_RESULTS = {
     "ingest_arrival_day": INGESTED_PLAYS_SQL,
     "read_raw_zone": RAW_ZONE_PLAYS_SQL,
 }
+
+
+_SAMPLE_ORDER = ("observed_at, status NULLS FIRST, track_id NULLS FIRST, is_song NULLS FIRST, "
+                 "logging_enabled NULLS FIRST, track_name NULLS FIRST, artist_name NULLS FIRST, "
+                 "album_name NULLS FIRST, duration_s NULLS FIRST, release_date NULLS FIRST")
+
+RUNS_CTE = f"""
+kept AS (SELECT DISTINCT * FROM player_observations WHERE coalesce(is_song, true)),
+flagged AS (SELECT *, track_id IS NULL OR NOT coalesce(logging_enabled, false) AS is_break FROM kept),
+neighbours AS (
+  SELECT *,
+         lag(is_break) OVER (PARTITION BY listener_id ORDER BY {_SAMPLE_ORDER}) AS prev_break,
+         lag(track_id) OVER (PARTITION BY listener_id ORDER BY {_SAMPLE_ORDER}) AS prev_track,
+         lead(observed_at) OVER (PARTITION BY listener_id ORDER BY {_SAMPLE_ORDER}) AS next_t
+  FROM flagged),
+starts AS (
+  SELECT *, NOT is_break AND (prev_break IS NULL OR prev_break OR prev_track <> track_id) AS starts FROM neighbours),
+numbered AS (
+  SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END)
+              OVER (PARTITION BY listener_id ORDER BY {_SAMPLE_ORDER} ROWS UNBOUNDED PRECEDING) AS run
+  FROM starts),
+clocked AS (
+  SELECT *,
+         coalesce(last_value(CASE WHEN status = 'playing' THEN true WHEN status IN ('paused', 'stopped') THEN false
+                                  WHEN starts THEN false END IGNORE NULLS)
+                  OVER (PARTITION BY listener_id, run ORDER BY {_SAMPLE_ORDER} ROWS UNBOUNDED PRECEDING), false) AS running,
+         first_value(duration_s) OVER (PARTITION BY listener_id, run ORDER BY {_SAMPLE_ORDER}) AS run_duration
+  FROM numbered WHERE NOT is_break),
+banked AS (
+  SELECT *, CASE WHEN running AND next_t IS NOT NULL THEN epoch_us(next_t) - epoch_us(observed_at) ELSE 0 END AS banked_us
+  FROM clocked),
+progress AS (
+  SELECT *, coalesce(sum(banked_us) OVER (PARTITION BY listener_id, run ORDER BY {_SAMPLE_ORDER}
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_us
+  FROM banked),
+candidates AS (
+  SELECT *,
+         CASE WHEN running AND (run_duration IS NULL OR run_duration <= 0) THEN epoch_us(observed_at)
+              WHEN running AND run_duration > 0 AND before_us + banked_us >= run_duration * 0.75 * 1000000
+                   THEN epoch_us(observed_at) + CAST(round(run_duration * 0.75 * 1000000 - before_us) AS BIGINT)
+         END AS commit_us
+  FROM progress),
+runs AS (
+  SELECT listener_id, run, min(observed_at) AS first_seen_at, min(commit_us) AS commit_us,
+         sum(banked_us) AS banked_us,
+         first(track_id ORDER BY {_SAMPLE_ORDER}) AS track_id,
+         first(track_name ORDER BY {_SAMPLE_ORDER}) AS track_name,
+         first(artist_name ORDER BY {_SAMPLE_ORDER}) AS artist_name,
+         first(album_name ORDER BY {_SAMPLE_ORDER}) AS album_name,
+         first(duration_s ORDER BY {_SAMPLE_ORDER}) AS duration_s,
+         first(release_date ORDER BY {_SAMPLE_ORDER}) AS release_date
+  FROM candidates GROUP BY listener_id, run)"""
+
+QUALIFIED_PLAYS_SQL = "WITH " + RUNS_CTE + """
+SELECT listener_id, first_seen_at, make_timestamp(commit_us) AS committed_at, track_id, track_name, artist_name,
+       album_name, duration_s, release_date
+FROM runs WHERE commit_us IS NOT NULL"""
+
+LISTENER_SKIP_RATES_SQL = "WITH " + RUNS_CTE + """
+SELECT listener_id, count(*) AS runs, count(commit_us) AS plays, count(*) - count(commit_us) AS skipped,
+       (count(*) - count(commit_us)) / count(*) AS skip_share, CAST(sum(banked_us) AS DOUBLE) / 1000000 AS banked_s
+FROM runs GROUP BY listener_id"""
+
+ATTACH_LAST_FIX_SQL = "WITH " + RUNS_CTE + """,
+plays AS (SELECT listener_id, first_seen_at, make_timestamp(commit_us) AS committed_at FROM runs WHERE commit_us IS NOT NULL),
+best_fixes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY listener_id, fixed_at ORDER BY accuracy_m, latitude, longitude) AS _rn
+    FROM location_fixes WHERE accuracy_m < 500)
+  WHERE _rn = 1)
+SELECT p.listener_id, p.first_seen_at, p.committed_at, f.latitude, f.longitude, f.fixed_at, f.accuracy_m
+FROM plays p ASOF LEFT JOIN best_fixes f ON p.listener_id = f.listener_id AND p.committed_at >= f.fixed_at"""
+
+BY_QUERY.update({
+    "qualified_plays": QUALIFIED_PLAYS_SQL,
+    "listener_skip_rates": LISTENER_SKIP_RATES_SQL,
+    "attach_last_fix": ATTACH_LAST_FIX_SQL,
+})
+EQUIVALENT_RESULTS["stream_qualified_plays"] = QUALIFIED_PLAYS_SQL
