@@ -583,3 +583,26 @@ BY_QUERY.update({
     "attach_last_fix": ATTACH_LAST_FIX_SQL,
 })
 EQUIVALENT_RESULTS["stream_qualified_plays"] = QUALIFIED_PLAYS_SQL
+
+DEVICE_PLAY_EVENTS_SQL = "WITH " + RUNS_CTE + """,
+plays AS (SELECT *, make_timestamp(commit_us) AS committed_at FROM runs WHERE commit_us IS NOT NULL),
+best_fixes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY listener_id, fixed_at ORDER BY accuracy_m, latitude, longitude) AS _rn
+    FROM location_fixes WHERE accuracy_m < 500)
+  WHERE _rn = 1),
+events AS (
+  SELECT p.listener_id,
+         sha256(concat_ws('|', CAST(p.listener_id AS VARCHAR), coalesce(p.track_id, ''),
+                          CAST(epoch_us(p.first_seen_at) AS VARCHAR))) AS id,
+         p.track_id, p.track_name, p.artist_name, coalesce(p.album_name, '') AS album_name,
+         CAST(coalesce(trunc(p.duration_s * 1000.0), 0) AS BIGINT) AS duration_ms,
+         date_trunc('second', p.first_seen_at) AS played_at, p.committed_at, p.release_date,
+         f.latitude, f.longitude, 'ios' AS source
+  FROM plays p ASOF LEFT JOIN best_fixes f ON p.listener_id = f.listener_id AND p.committed_at >= f.fixed_at)
+SELECT * FROM events
+WHERE id IS NOT NULL AND track_id IS NOT NULL AND track_name IS NOT NULL AND artist_name IS NOT NULL
+  AND duration_ms >= 0 AND (latitude IS NULL OR latitude BETWEEN -90 AND 90)
+  AND (longitude IS NULL OR longitude BETWEEN -180 AND 180)"""
+
+BY_QUERY["device_play_events"] = DEVICE_PLAY_EVENTS_SQL
