@@ -606,3 +606,19 @@ WHERE id IS NOT NULL AND track_id IS NOT NULL AND track_name IS NOT NULL AND art
   AND (longitude IS NULL OR longitude BETWEEN -180 AND 180)"""
 
 BY_QUERY["device_play_events"] = DEVICE_PLAY_EVENTS_SQL
+
+LISTENING_SESSIONS_SQL = "WITH " + RUNS_CTE + """,
+plays AS (SELECT *, make_timestamp(commit_us) AS committed_at FROM runs WHERE commit_us IS NOT NULL),
+ordered AS (
+  SELECT *, max(first_seen_at) OVER (PARTITION BY listener_id ORDER BY first_seen_at
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_latest
+  FROM plays),
+sessions AS (
+  SELECT *, sum(CASE WHEN prev_latest IS NULL OR first_seen_at >= prev_latest + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY listener_id ORDER BY first_seen_at ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered)
+SELECT listener_id, min(first_seen_at) AS session_start, max(committed_at) AS session_end, count(*) AS plays,
+       count(DISTINCT track_id) AS distinct_tracks, round(sum(duration_s) / 60.0, 2) AS minutes
+FROM sessions GROUP BY listener_id, session"""
+
+BY_QUERY["listening_sessions"] = LISTENING_SESSIONS_SQL
