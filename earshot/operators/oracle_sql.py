@@ -622,3 +622,23 @@ SELECT listener_id, min(first_seen_at) AS session_start, max(committed_at) AS se
 FROM sessions GROUP BY listener_id, session"""
 
 BY_QUERY["listening_sessions"] = LISTENING_SESSIONS_SQL
+
+BACKFILL_ARRIVAL_DAYS_SQL = """
+WITH landed AS (SELECT *, CAST(arrived_at AS DATE) AS arrival_date FROM plays),
+loaded AS (SELECT arrival_date, count(*) AS plays_loaded FROM landed GROUP BY arrival_date),
+firsts AS (
+  SELECT {grid_lat} AS lat_bucket, {grid_lon} AS lon_bucket, CAST(played_at AS DATE) AS date,
+         min(arrival_date) AS arrival_date
+  FROM landed WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL),
+answered AS (SELECT DISTINCT lat_bucket, lon_bucket, date FROM weather_responses WHERE hourly IS NOT NULL),
+per_day AS (
+  SELECT f.arrival_date, count(*) AS new_cell_days, count(a.date) AS stored_cell_days
+  FROM firsts f LEFT JOIN answered a
+    ON f.lat_bucket = a.lat_bucket AND f.lon_bucket = a.lon_bucket AND f.date = a.date
+  GROUP BY f.arrival_date)
+SELECT l.arrival_date, l.plays_loaded, CAST(coalesce(p.new_cell_days, 0) AS BIGINT) AS new_cell_days,
+       CAST(coalesce(p.stored_cell_days, 0) AS BIGINT) AS stored_cell_days
+FROM loaded l LEFT JOIN per_day p ON l.arrival_date = p.arrival_date""".format(
+    grid_lat=_grid("latitude"), grid_lon=_grid("longitude"))
+
+EQUIVALENT_RESULTS["backfill_arrival_days"] = BACKFILL_ARRIVAL_DAYS_SQL
