@@ -41,14 +41,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def materialize(df, label: str):
     """Write ``df`` once as Parquet under the shared folder and return it read back.
 
-    Used where several aggregations read the same expensive intermediate:
-    each then scans only the columns it needs instead of recomputing it.
-    Without a shared folder the DataFrame is returned as it is.
+    Used where several aggregations read the same expensive intermediate
+    (each then scans only the columns it needs), where later steps depend on
+    one fixed order or partitioning, and to end a lineage that would otherwise
+    be recomputed. Raises if the session has no shared folder.
     """
     spark = df.sparkSession
-    try:
-        path = fresh_dir(spark, label)
-    except RuntimeError:
-        return df
+    path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
