@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: Words and tokens kept in the models: the most frequent ones.
 VOCABULARY, TOKENS = 50_000, 100_000
-BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "gambling", "malware", "phishing", "porn", "sex",
+BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "gambling", "malware", "phishing", "pills", "porn", "sex",
                  "spam", "tracker", "warez", "xxx")
 #: A verdict of ``block`` without a rule needs this chance.
 BLOCK_FROM = 0.9
@@ -137,9 +137,9 @@ def judged_urls(pages: DataFrame, rules: Mapping[str, str], id_column: str = "pa
 
 
 def _log_odds(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
-    """How much each token speaks for ``block``; blocked words count as seen in a hundredth of all blocked tokens."""
+    """How much each token speaks for ``block``; blocked words count as a twentieth of all blocked tokens each."""
     allowed, blocked = (sum(c[k] for c in counts.values()) for k in (0, 1))
-    extra = max(10, blocked // 100)
+    extra = max(10, blocked // 20)
     counts = {**counts, **{w: (counts.get(w, (0, 0))[0], counts.get(w, (0, 0))[1] + extra) for w in BLOCKED_WORDS}}
     blocked += extra * len(BLOCKED_WORDS)
     return {t: math.log((b + 1) / (blocked + len(counts))) - math.log((a + 1) / (allowed + len(counts))) for t, (a, b) in counts.items()}
