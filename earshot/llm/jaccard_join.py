@@ -28,7 +28,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.components import connected_components
@@ -37,6 +37,9 @@ from earshot.session import materialize
 
 #: Hashes of one shard of the inverted lists that a single task sorts.
 SHARD_HASHES = 1_000_000
+LEAST_SHARDS = 12
+#: Documents of one inverted list that are compared in one place.
+TILE = 2048
 #: Document ids up to this many are sent to every executor; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -143,7 +146,7 @@ def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
 def _possible(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``classes`` (key, doc, n, sampled) that may have a partner: few enough sampled hashes are theirs alone."""
     total = classes.agg(F.sum("sampled")).first()[0] or 0
-    shared = _shared_hashes(sets, max(1, math.ceil(total / SHARD_HASHES)))
+    shared = _shared_hashes(sets, max(LEAST_SHARDS, math.ceil(total / SHARD_HASHES)))
     return materialize(classes.join(shared, "key", "left").where(
         F.col("sampled") - F.coalesce("shared", F.lit(0)) <= _missable("n", percent)).select("key", "doc"), "possible")
 
@@ -190,32 +193,52 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(links("left", "right")).select("a", "b")
 
 
-def _merged_short_lists(entries: DataFrame) -> DataFrame:
-    """Candidate partners of each searching document, from a heap merge of its short lists.
+def _partner_lists(members: DataFrame, percent: int) -> DataFrame:
+    """For documents of a short list, the other components' documents there that may link to them.
 
-    ``entries`` has ``doc``, ``block`` and ``list``, the ascending partner ids
-    of one block of an inverted list. A merge holds one document's lists of one
-    block.
+    ``members`` has ``hash``, ``tile``, ``doc``, ``component``, ``n`` and
+    ``parity``; a list is compared within its tiles, by size and parity bits.
+    Returns ``doc`` and ``partners``, ascending.
     """
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, lists = None, []
+    def compare(group: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        doc, component, n = (group[c].to_numpy(np.int64) for c in ("doc", "component", "n"))
+        parity = np.stack(group["parity"].to_numpy()).view(np.uint64)
+        for k in range(len(group) - 1):
+            differing = np.bitwise_count(parity[k] ^ parity[k + 1 :]).sum(axis=1, dtype=np.int64)
+            total, rest = n[k] + n[k + 1 :], n[k + 1 :]
+            near = ((100 + percent) * differing <= (100 - percent) * total) & (component[k] != component[k + 1 :])
+            near &= 100 * np.minimum(n[k], rest) >= percent * np.maximum(n[k], rest)
+            if near.any():
+                yield int(doc[k]), doc[k + 1 :][near]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            batch = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            change = (batch["hash"].diff() != 0) | (batch["tile"].diff() != 0)
+            first = np.flatnonzero(change.to_numpy())
+            kept = batch.iloc[first[-1] :]
+            found = [row for a, b in zip(first[:-1], first[1:]) if b - a > 1 for row in compare(batch.iloc[a:b])]
+            yield pd.DataFrame(found, columns=["doc", "partners"])
+        if kept is not None:
+            yield pd.DataFrame(list(compare(kept)), columns=["doc", "partners"])
 
-        def partners() -> pd.DataFrame:
-            merged = pd.unique(pd.Series(heapq.merge(*lists), dtype="int64"))
-            return pd.DataFrame({"a": current[0], "b": merged})
+    dealt = members.repartition("hash", "tile").sortWithinPartitions("hash", "tile", "doc")
+    return dealt.mapInPandas(search, "doc long, partners array<long>")
 
-        for batch in batches:
-            for doc, block, ids in zip(batch["doc"], batch["block"], batch["list"]):
-                if (doc, block) != current:
-                    if lists:
-                        yield partners()
-                    current, lists = (doc, block), []
-                lists.append(ids)
-        if lists:
-            yield partners()
 
-    return entries.repartition("doc", "block").sortWithinPartitions("doc", "block").mapInPandas(merge, "a long, b long")
+def _merged(lists: DataFrame) -> DataFrame:
+    """Candidate pairs (``a``, ``b``): each document's short lists, merged with a heap."""
+
+    @F.pandas_udf("array<long>")
+    def merge(found: pd.Series) -> pd.Series:
+        return pd.Series([pd.unique(pd.Series(heapq.merge(*one), dtype="int64")) for one in found], dtype=object)
+
+    # Lists are gathered in blocks of partners, so one document's gathering stays small.
+    cut = lists.withColumn("block", F.expr("shiftright(partners[0], 12)"))
+    merged = cut.groupBy("doc", "block").agg(F.collect_set("partners").alias("lists"))
+    return merged.select(F.col("doc").alias("a"), F.explode(merge("lists")).alias("b")).distinct()
 
 
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -287,15 +310,14 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     component = connected_components(first).withColumnRenamed("node", "doc")
     placed = short.join(component, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    members = Window.partitionBy("hash", "component")
-    placed = materialize(placed.withColumn("alone", F.count("*").over(members) == 1), "placed")
+    placed = materialize(placed.select("hash", "doc", "component"), "placed")
     apart = placed.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = placed.join(apart.select("hash"), "hash")
-    # One block for all documents that are alone in a list, and blocks for each component with several there.
-    blocks = open_lists.groupBy(
-        "hash", F.expr("if(alone, null, component)").alias("group"), F.expr("shiftright(doc, 12)").alias("block")).agg(
-        F.sort_array(F.collect_list("doc")).alias("list"))
-    entries = open_lists.join(blocks, "hash").where("if(alone, group is null or group <> component, group < component)")
-    rest = _merged_short_lists(entries.select("doc", "block", "list")).where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return first.union(_verified(_plausible(rest, sets, percent), sets, percent))
+    sketches = sets.select("doc", "n", "parity")
+    sized = open_lists.join(open_lists.groupBy("hash").agg(F.count("*").alias("length")), "hash").withColumn(
+        "tiles", F.expr(f"cast(ceil(length / {TILE}) as int)")).withColumn("own", F.expr("cast(pmod(xxhash64(doc), tiles) as int)"))
+    # A list longer than a tile is cut into parts, and every two parts meet in one tile.
+    members = sized.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
+        "hash", "doc", "component", F.expr("least(own, other) * tiles + greatest(own, other)").alias("tile"))
+    rest = _merged(_partner_lists(members.join(sketches, "doc"), percent))
+    return first.union(_verified(rest, sets, percent))
