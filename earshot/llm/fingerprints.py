@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 #: One in so many words ends a leaf; one in so many paragraphs ends a section.
 WORDS_PER_LEAF, PARAGRAPHS_PER_SECTION = 8, 4
+LONGEST_LEAF = 12
 #: Text of one range of neighbouring documents.
 BYTES_PER_RANGE = 64_000_000
 
@@ -41,7 +42,11 @@ def fingerprint(text: str | None) -> str:
             # The last two letters and the length of a word decide whether a leaf ends with it.
             length = np.diff(ends, prepend=-1)
             mixed = data[np.maximum(ends - 1, 0)].astype(np.int64) * 31 + data[np.maximum(ends - 2, 0)] * 7 + length
-            for end in ends[mixed % WORDS_PER_LEAF == 0].tolist():
+            cut = (mixed * 2654435761 >> 8) % WORDS_PER_LEAF == 0
+            # Without such a word a leaf ends after LONGEST_LEAF words.
+            place = np.arange(len(ends))
+            since = place - np.maximum.accumulate(np.where(cut, place, -1))
+            for end in ends[cut | (since % LONGEST_LEAF == LONGEST_LEAF - 1)].tolist():
                 leaves.append(_digest([line[start : end + 1]]))
                 start = end + 1
         leaves.append(_digest([line[start:]]))

@@ -122,7 +122,7 @@ def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9
     together = materialize(distinct.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= contexts), "together")
     slots = together.select(F.expr(f"term & {_SLOTS - 1}").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
     counts = materialize(_term_counts(texts, slots), "terms")
-    total = counts.where("term = 0").first()["number"] or 1
+    total = counts.where("term = 0").agg(F.sum("number")).first()[0] or 1
     entities = distinct.groupBy("entity").agg(F.count_distinct("context").alias("mentions"))
     information = F.log2(F.lit(float(max(2, total))) / F.col("mentions"))
     shared = F.log2(F.col("both") * float(total) / (F.greatest("number", "both") * F.col("mentions")))
