@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 # Accepted text forms: a bare year, a calendar date, and a date at exactly
-# midnight UTC (optional fractional zeros, zone 'Z' or '+00:00').
-YEAR_TEXT = r"^[0-9]{4}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MIDNIGHT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T00:00:00(\.0+)?(Z|\+00:00)$"
+# midnight UTC (optional fractional zeros, zone 'Z' or '+00:00'; none means UTC). \z is the very end: $ would let a final newline pass.
+YEAR_TEXT = r"^[0-9]{4}\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MIDNIGHT_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T00:00:00(\.0+)?(Z|\+00:00)?\z"
 
 
 def _year_start(year: Column) -> Column:

@@ -362,7 +362,7 @@ _RELEASE_OK = """(CASE
       OR (regexp_full_match(json_extract_string(body, '$.release_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
              AND TRY_CAST(json_extract_string(body, '$.release_date') AS DATE) IS NOT NULL)
       OR (regexp_full_match(json_extract_string(body, '$.release_date'),
-                            '[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00(\\.0+)?(Z|\\+00:00)')
+                            '[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00(\\.0+)?(Z|\\+00:00)?')
              AND TRY_CAST(left(json_extract_string(body, '$.release_date'), 10) AS DATE) IS NOT NULL)
     ELSE false
   END)"""
@@ -415,7 +415,7 @@ _RELEASE_DATE = """(CASE
          THEN TRY_CAST(json_extract_string(body, '$.release_date') AS DATE)
     WHEN json_type(body, '$.release_date') = 'VARCHAR'
          AND regexp_full_match(json_extract_string(body, '$.release_date'),
-                               '[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00(\\.0+)?(Z|\\+00:00)')
+                               '[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00(\\.0+)?(Z|\\+00:00)?')
          THEN TRY_CAST(left(json_extract_string(body, '$.release_date'), 10) AS DATE)
   END)"""
 

@@ -19,7 +19,7 @@ COORDINATE_RANGES = {"latitude": 90.0, "longitude": 180.0}
 
 # An ISO-8601 date-time: date, 'T' or space, hours and minutes, optional
 # seconds and fraction, optional zone ('Z' or an offset). Naive means UTC.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 # Latest instant that epoch seconds may name (end of year 9999).
 MAX_EPOCH_SECONDS = 253402300799
 
@@ -39,9 +39,13 @@ def _is_number(t: Column) -> Column:
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the parsed body ``_v``, ``_object`` and each field's JSON type ``_t_<field>`` (NULL when absent)."""
+    # Of a repeated key the last value counts, as in other JSON readers.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = payloads.withColumn("_v", F.expr("try_parse_json(body)"))
+    # The parser ignores what follows the first value; inside a list with a closing mark it cannot.
+    alone = F.expr("""try_variant_get(try_parse_json('[' || body || ',"end"]'), '$[1]', 'string') = 'end'""")
     parsed = parsed.withColumn(
-        "_object", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT<"), F.lit(False))
+        "_object", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT<") & alone, F.lit(False))
     )
     return parsed.select(
         "*",
@@ -63,7 +67,7 @@ def _duration() -> Column:
               F.expr("try_cast(regexp_extract(to_json(variant_get(_v, '$.duration_ms')), '^(-?[0-9]+)', 1) AS BIGINT)"))
         .when((t == "DOUBLE") & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.0e18)),
               as_double.cast("bigint"))
-        .when((t == "STRING") & as_text.rlike(r"^[0-9]+$"), F.expr("try_cast(try_variant_get(_v, '$.duration_ms', 'string') AS BIGINT)"))
+        .when((t == "STRING") & as_text.rlike(r"^[0-9]+\z"), F.expr("try_cast(try_variant_get(_v, '$.duration_ms', 'string') AS BIGINT)"))
     )
 
 

@@ -171,3 +171,40 @@ def plays_per_hour(deduped: DataFrame) -> DataFrame:
 
     return deduped.groupBy(F.date_trunc("hour", "played_at").alias("hour_start")).agg(
         F.count_distinct("id").alias("plays"), minutes_listened("duration_ms").alias("minutes"))
+
+
+def artist_weather_affinity(enriched: DataFrame) -> DataFrame:
+    """Per artist and weather category, the share of the artist's plays against the share over all plays.
+
+    Plays without a weather category count nowhere. An ``affinity`` above 1
+    means the artist is played more than usual in that weather.
+    """
+    pairs = enriched.where("weather_category is not null").groupBy("artist_name", "weather_category").agg(
+        F.count("*").alias("plays"))
+    artists = pairs.groupBy("artist_name").agg(F.sum("plays").alias("artist_plays"))
+    # At most one row per weather category, so the totals are small.
+    categories = pairs.groupBy("weather_category").agg(F.sum("plays").alias("category_plays"))
+    total = categories.agg(F.sum("category_plays").alias("all_plays"))
+    overall = categories.join(F.broadcast(total)).select(
+        "weather_category", (F.col("category_plays") / F.col("all_plays")).alias("overall_share"))
+    return pairs.join(artists, "artist_name").withColumn("share", F.col("plays") / F.col("artist_plays")).join(
+        F.broadcast(overall), "weather_category").select(
+        "artist_name", "weather_category", "plays", "artist_plays", "share", "overall_share",
+        (F.col("share") / F.col("overall_share")).alias("affinity"))
+
+
+def weather_listening_rate(enriched: DataFrame, hours: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per weather category, plays per hour of that weather, also relative to all weather together.
+
+    An hour is one stored cell and hour whose code is described; it counts
+    whether or not anything was played in it.
+    """
+    described = codes.select("weather_code", F.col("category").alias("weather_category"))
+    spent = hours.join(described, "weather_code").groupBy("weather_category").agg(F.count("*").alias("weather_hours"))
+    played = enriched.where("weather_category is not null").groupBy("weather_category").agg(F.count("*").alias("plays"))
+    rates = spent.join(played, "weather_category", "left").withColumn("plays", F.coalesce("plays", F.lit(0).cast("long")))
+    total = rates.agg(F.sum("plays").alias("all_plays"), F.sum("weather_hours").alias("all_hours"))
+    rate = F.col("plays") / F.col("weather_hours")
+    return rates.join(F.broadcast(total)).select(
+        "weather_category", "weather_hours", "plays", rate.alias("plays_per_hour"),
+        F.when(F.col("all_plays") > 0, rate / (F.col("all_plays") / F.col("all_hours"))).alias("rate_index"))

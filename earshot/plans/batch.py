@@ -342,3 +342,14 @@ def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
     use_utc(spark)
     return playback.listening_sessions(playback.qualified_plays(Tables(spark, folder).player_observations()))
+
+
+def artist_weather_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists played more or less than usual in each kind of weather."""
+    return reports.artist_weather_affinity(Layers(spark, folder).enriched)
+
+
+def weather_listening_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per hour of each kind of weather."""
+    layers = Layers(spark, folder)
+    return reports.weather_listening_rate(layers.enriched, layers.bronze_weather, layers.tables.weather_codes())

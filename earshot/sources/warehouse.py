@@ -98,7 +98,7 @@ class Warehouse:
         check_required(rows, schemas.REQUIRED_BRONZE_PLAY, "bronze plays")
         (
             rows.select(*[f.name for f in BRONZE_PLAYS.fields])
-            .repartition("arrival_date")
+            .hint("rebalance", "arrival_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("arrival_date")
@@ -142,7 +142,7 @@ class Warehouse:
         merged = earliest_copy_per_id(affected.drop("play_date").unionByName(incoming.drop("play_date")))
         merged = merged.withColumn("play_date", F.to_date("played_at"))
         staging = fresh_dir(self.spark, "merge-staging")
-        merged.repartition("play_date").write.partitionBy("play_date").parquet(staging)
+        merged.hint("rebalance", "play_date").write.partitionBy("play_date").parquet(staging)
         # Dates whose every row moved away must be emptied as well: rewrite
         # each affected date, possibly with no rows.
         restaged = self.spark.read.schema(MERGED_PLAYS).parquet(staging)
@@ -179,7 +179,7 @@ class Warehouse:
         best = both.groupBy(*keys).agg(F.min(F.struct("fetched_at", "response_id", "hourly")).alias("_a")).select(
             *keys, "_a.fetched_at", "_a.response_id", "_a.hourly")
         staging = fresh_dir(self.spark, "answers-staging")
-        best.repartition("date").write.partitionBy("date").parquet(staging)
+        best.hint("rebalance", "date").write.partitionBy("date").parquet(staging)
         (
             self.spark.read.schema(ANSWERS).parquet(staging).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path("bronze/answers"))
@@ -191,7 +191,7 @@ class Warehouse:
 
         Dates without rows are emptied.
         """
-        rows.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             column).parquet(self.path(name))
         present = {r[0] for r in rows.select(column).distinct().collect()}
         blank = T.StructType([f for f in rows.schema.fields if f.name != column])

@@ -7,6 +7,7 @@ again with the same output folder and it resumes from its checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,7 +211,9 @@ def read_enriched(spark: SparkSession, out_root: str) -> DataFrame:
 
     try:
         return spark.read.parquet(f"{out_root}/silver/enriched").select(*ENRICHED_COLUMNS)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in ENRICHED_COLUMNS))
 
 

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(checkpoints))
+        session.sparkContext.setCheckpointDir(str(checkpoints))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -24,7 +24,7 @@ def release_date(value):
     elif isinstance(value, str):
         m = re.fullmatch(r"(\d{4})", value)
         m2 = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", value)
-        m3 = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T00:00:00(\.0+)?(Z|\+00:00)", value)
+        m3 = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T00:00:00(\.0+)?(Z|\+00:00)?", value)
         try:
             if m:
                 day = dt.date(int(m.group(1)), 1, 1)

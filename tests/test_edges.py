@@ -13,22 +13,22 @@ from earshot.operators import enrich, marts, reports, staging, weather
 
 PLAYS = ("id string, track_id string, track_name string, artist_name string, album_name string, duration_ms bigint, "
          "played_at timestamp, release_date date, latitude double, longitude double, source string, arrived_at timestamp")
-SAMPLE_TIME = dt.datetime(2026, 3, 21, 14, 32, 11)
+SAMPLE_TIME = dt.datetime(2025, 10, 15, 16, 5, 40)
 
 
 def test_grid_and_hour(spark):
-    df = spark.createDataFrame([(42.2476,), (-71.1746,), (42.25,), (-71.25,), (None,)], "x double")
+    df = spark.createDataFrame([(51.5312,), (-3.1746,), (51.25,), (-3.25,), (None,)], "x double")
     got = [tuple(r) for r in df.select(grid_bucket("x"), grid_bucket("x", "half_even")).collect()]
-    assert got == [(42.2, 42.2), (-71.2, -71.2), (42.3, 42.2), (-71.3, -71.2), (None, None)]
+    assert got == [(51.5, 51.5), (-3.2, -3.2), (51.3, 51.2), (-3.3, -3.2), (None, None)]
     one = spark.createDataFrame([(SAMPLE_TIME,)], "t timestamp")
-    assert one.select(hour_bucket("t")).first()[0] == "2026-03-21T14:00:00Z"
+    assert one.select(hour_bucket("t")).first()[0] == "2025-10-15T16:00:00Z"
 
 
 def test_calendar_parts(spark):
-    one = spark.createDataFrame([(SAMPLE_TIME, dt.date(2001, 6, 4))], "t timestamp, r date")
+    one = spark.createDataFrame([(SAMPLE_TIME, dt.date(2025, 9, 15))], "t timestamp, r date")
     row = one.select(cal.day_of_week("t"), cal.days_since_release("t", "r"), cal.local_time_label("t")).first()
-    assert tuple(row) == (7, 9056, "Mar 21, 2026 10:32")
-    hours = spark.createDataFrame([(dt.datetime(2026, 3, 21, h),) for h in (4, 5, 11, 12, 16, 17, 20, 21)], "t timestamp")
+    assert tuple(row) == (4, 30, "Oct 15, 2025 12:05")
+    hours = spark.createDataFrame([(dt.datetime(2025, 10, 15, h),) for h in (4, 5, 11, 12, 16, 17, 20, 21)], "t timestamp")
     assert [r[0] for r in hours.select(cal.time_of_day("t")).collect()] == [
         "night", "morning", "morning", "afternoon", "afternoon", "evening", "evening", "night"]
 
@@ -36,19 +36,19 @@ def test_calendar_parts(spark):
 def test_temperature_buckets_and_rounding(spark):
     df = spark.createDataFrame([(44.9,), (45.0,), (-5.0,), (-3.0,), (None,)], "t double")
     assert [r[0] for r in df.select(temperature_bucket("t")).collect()] == [40.0, 50.0, -10.0, 0.0, None]
-    ms = spark.createDataFrame([(1, 294000), (2, 8700), (3, None)], "g int, ms bigint")
+    ms = spark.createDataFrame([(1, 210000), (2, 8700), (3, None)], "g int, ms bigint")
     got = {r.g: r.m for r in ms.groupBy("g").agg(minutes_listened("ms").alias("m")).collect()}
-    assert got == {1: 4.9, 2: 0.15, 3: None}
+    assert got == {1: 3.5, 2: 0.15, 3: None}
     temps = spark.createDataFrame([(1, 0.05), (1, 0.0), (2, -0.05), (2, 0.0), (3, None)], "g int, t double")
     got = {r.g: r.m for r in temps.groupBy("g").agg(rounded_mean("t").alias("m")).collect()}
     assert got == {1: 0.0, 2: 0.0, 3: None} or got == {1: 0.0, 2: -0.0, 3: None}
 
 
 def test_raw_object_key_round_trip(spark):
-    df = spark.createDataFrame([(dt.datetime(2026, 3, 21, 14, 32, 11, 987654), None)], "a timestamp, s string")
+    df = spark.createDataFrame([(dt.datetime(2025, 10, 15, 16, 5, 40, 987654), None)], "a timestamp, s string")
     row = df.select(raw_object_key("a", "s").alias("k")).select("k", parse_raw_object_key("k").alias("t")).first()
-    assert row.k == "bronze/plays/dt=2026-03-21/ios/hr=14/min=32/plays_20260321T143211Z.json"
-    assert row.t == dt.datetime(2026, 3, 21, 14, 32, 11)
+    assert row.k == "bronze/plays/dt=2025-10-15/ios/hr=16/min=05/plays_20251015T160540Z.json"
+    assert row.t == dt.datetime(2025, 10, 15, 16, 5, 40)
 
 
 def test_short_hourly_list_fails(spark):
@@ -63,8 +63,8 @@ def test_short_hourly_list_fails(spark):
 
 
 def _play(i, minute, lat=42.25, lon=-71.25, artist="A", release=None, dur=200000, arrived_minute=None):
-    t = dt.datetime(2026, 3, 21, 10, minute)
-    a = dt.datetime(2026, 3, 21, 11, arrived_minute if arrived_minute is not None else minute)
+    t = dt.datetime(2025, 10, 15, 10, minute)
+    a = dt.datetime(2025, 10, 15, 11, arrived_minute if arrived_minute is not None else minute)
     return (i, "t1", "Song", artist, "", dur, t, release, lat, lon, "ios", a)
 
 
@@ -84,13 +84,13 @@ CODES = "weather_code bigint, description string, category string, severity bigi
 
 
 def test_enrich_edges_and_marts(spark):
-    day = dt.date(2026, 3, 21)
+    day = dt.date(2025, 10, 15)
     plays = spark.createDataFrame([
-        _play("a", 0, release=dt.date(2026, 3, 11)),      # cell 42.3/-71.3, hour 10, known code
+        _play("a", 0, release=dt.date(2025, 10, 5)),      # cell 42.3/-71.3, hour 10, known code
         _play("b", 1, lat=None, lon=None),                 # no coordinates
         _play("c", 2, lat=42.25, lon=None),                # latitude without longitude
         _play("d", 3, lat=1.0, lon=1.0),                   # cell with an unknown code
-        _play("e", 4, release=dt.date(2026, 2, 19)),
+        _play("e", 4, release=dt.date(2025, 9, 15)),
     ], PLAYS)
     weather_rows = spark.createDataFrame([
         _weather_row(42.3, -71.3, day, 10, 61),
@@ -109,12 +109,12 @@ def test_enrich_edges_and_marts(spark):
     by_location = {(r.lat_bucket, r.lon_bucket): r.play_count for r in marts.plays_by_location(enriched).collect()}
     assert (42.3, None) in by_location
     albums = {r.release_date: (r.days_until_first_play, r.days_in_rotation) for r in marts.album_rotation(enriched).collect()}
-    assert albums == {dt.date(2026, 3, 11): (10, 10), dt.date(2026, 2, 19): (30, 30)}
+    assert albums == {dt.date(2025, 10, 5): (10, 10), dt.date(2025, 9, 15): (30, 30)}
     later = plays.where("id = 'a'").withColumn("id", F.lit("z")).withColumn(
         "played_at", F.col("played_at") + F.expr("INTERVAL 20 DAYS"))
     both = enrich.enrich_plays(staging.stage_plays(staging.dedup_plays(plays.unionByName(later))), weather_rows, codes)
     rotation = {r.release_date: (r.days_until_first_play, r.days_in_rotation) for r in marts.album_rotation(both).collect()}
-    assert rotation[dt.date(2026, 3, 11)] == (10, 30)
+    assert rotation[dt.date(2025, 10, 5)] == (10, 30)
     parts = {r.time_of_day: r.play_count for r in reports.plays_by_time_of_day(enriched).collect()}
     assert parts == {"morning": 5, "afternoon": 0, "evening": 0, "night": 0}
     weekdays = [(r.day_num, r.day) for r in reports.plays_by_day_of_week(enriched).collect()]

@@ -1,10 +1,12 @@
 """Payload validation, release-date reading and landing, checked row by row against plain Python."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
+from earshot.operators import payloads
 from earshot.plans import batch
 from tests.payload_rules import check, release_date
 
@@ -82,3 +84,20 @@ def test_edge_bodies(spark):
     assert got[1] == [] and got[9] == [] and got[12] == []
     assert got[2] == ["range:duration_ms"] and got[3] == ["type:duration_ms"]
     assert got[10] == ["not_object"] and got[11] == ["not_object"]
+
+
+def test_bodies_at_the_edge_of_the_rules(spark):
+    # Made-up bodies with the answer written by hand.
+    def body(**changed):
+        fields = {"id": "x", "track_id": "1", "track_name": "t", "artist_name": "a", "album_name": "", "duration_ms": 1000,
+                  "played_at": "2025-10-15T10:00:00Z", **changed}
+        return json.dumps(fields)
+
+    cases = [(body(), []), (body() + " tail", ["not_object"]), (body() + body(), ["not_object"]), (body() + "] [{}", ["not_object"]),
+             ('{"id": "first", ' + body()[1:], []), (body(duration_ms="1000\n"), ["type:duration_ms"]),
+             (body(played_at="2025-10-15T10:00:00+05"), []), (body(release_date="2001\n"), ["type:release_date"]),
+             (body(release_date="2001-07-09T00:00:00"), []), (body(release_date="2001-07-09T00:00:01"), ["type:release_date"])]
+    rows = [(k, "ios", None, text) for k, (text, _) in enumerate(cases)]
+    table = spark.createDataFrame(rows, "payload_id long, route string, received_at timestamp, body string")
+    found = {r.payload_id: r.errors for r in payloads.validate_play_payloads(table).collect()}
+    assert found == {k: errors for k, (_, errors) in enumerate(cases)}
