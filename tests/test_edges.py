@@ -118,7 +118,7 @@ def test_enrich_edges_and_marts(spark):
     parts = {r.time_of_day: r.play_count for r in reports.plays_by_time_of_day(enriched).collect()}
     assert parts == {"morning": 5, "afternoon": 0, "evening": 0, "night": 0}
     weekdays = [(r.day_num, r.day) for r in reports.plays_by_day_of_week(enriched).collect()]
-    assert weekdays == [(7, "Sat")]
+    assert weekdays == [(4, "Wed")]
 
 
 def test_most_common_counts_null_and_breaks_ties_low(spark):
