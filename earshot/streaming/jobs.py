@@ -90,7 +90,9 @@ def stream_weather_ingest(spark: SparkSession, responses_dir: str, out_root: str
     """Store each cell-day's earliest-fetched answer as hourly rows, replacing it if an earlier one arrives.
 
     State is one chosen answer per cell-day; a micro-batch rewrites the
-    hourly rows only of the cell-days whose choice changed.
+    hourly rows only of the cell-days whose choice changed. Each change also
+    stores a row without an hour, so an answer with empty lists replaces the
+    rows of a later one.
     """
     use_utc(spark)
     prefer_rocksdb_state(spark)
@@ -102,10 +104,12 @@ def stream_weather_ingest(spark: SparkSession, responses_dir: str, out_root: str
     changes = f"{out_root}/changes"
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_changes(weather.explode_hourly_weather(df).drop("response_id"), changes, batch_id)
+        hours = weather.explode_hourly_weather(df).drop("response_id")
+        write_changes(hours.unionByName(df.select(*weather.CELL_DAY), allowMissingColumns=True), changes, batch_id)
 
     run_until_drained(start(chosen, f"{out_root}/_checkpoint", handle))
-    return latest_per_key(read_changes(spark, changes, schemas.BRONZE_WEATHER), weather.CELL_DAY)
+    return latest_per_key(read_changes(spark, changes, schemas.BRONZE_WEATHER), weather.CELL_DAY).where(
+        F.col("hour").isNotNull())
 
 
 HOURLY_DELTA = "hour_start timestamp, d_plays long, d_ms long, d_ms_count long"
@@ -191,13 +195,17 @@ def _maintain_enriched(spark: SparkSession, out_root: str, codes: DataFrame, wit
 
     def handle(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        play_dates = wh.merge_plays(df.where(F.col("kind") == "play").select("play.*"))
+        plays = df.where(F.col("kind") == "play").select("play.*")
+        # A replayed batch finds its plays merged already; the enriched table still tells the dates they left.
+        shown = read_enriched(spark, out_root).join(plays.select("id").distinct(), "id", "left_semi")
+        left_dates = [r.play_date for r in shown.select("play_date").distinct().collect()]
+        play_dates = wh.merge_plays(plays)
         weather_dates = wh.merge_answers(df.where(F.col("kind") == "weather").select("answer.*"))
-        dates = sorted(set(play_dates) | set(weather_dates))
+        dates = sorted({*left_dates, *play_dates, *weather_dates})
         if dates:
-            plays = wh.merged_plays().where(F.col("play_date").isin(dates)).drop("play_date")
+            merged = wh.merged_plays().where(F.col("play_date").isin(dates)).drop("play_date")
             hours = weather.explode_hourly_weather(wh.answers().where(F.col("date").isin(dates))).drop("response_id")
-            enriched = enrich.enrich_plays(staging.stage_plays(plays), hours, codes)
+            enriched = enrich.enrich_plays(staging.stage_plays(merged), hours, codes)
             wh.replace_dates("silver/enriched", enriched, "play_date", dates)
             if with_artist_mart:
                 wh.publish_mart("plays_by_artist", marts.plays_by_artist(read_enriched(spark, out_root)))

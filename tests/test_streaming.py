@@ -6,9 +6,10 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from earshot.operators import reports
+from earshot.operators import playback, reports
 from earshot.plans import batch
-from earshot.sources.tables import Tables
+from earshot.sources.tables import DECLARED, Tables
+from earshot.sources.warehouse import Warehouse
 from earshot.streaming import jobs
 from earshot.streaming import playback as stream_playback
 
@@ -78,17 +79,78 @@ def test_landing_stream_equals_batch(spark, sf0001, tmp_path):
 
 def test_qualified_plays_stream_equals_batch(spark, sf0001, tmp_path):
     parts = _split(spark, sf0001, "player_observations", 3, str(tmp_path / "prep"))
+    observations = Tables(spark, sf0001).player_observations()
+    # Made-up sample of a device whose clock is years ahead; it arrives first.
+    ahead = spark.createDataFrame(
+        [(-1, dt.datetime(2040, 1, 1), "stopped", None, True, None, None, None, None, None, None)], observations.schema)
+    ahead.coalesce(1).write.parquet(str(tmp_path / "ahead"))
     source = tmp_path / "source"
     source.mkdir()
     out = str(tmp_path / "plays")
-    _feed(parts[2:], source)
-    stream_playback.stream_qualified_plays(spark, str(source), out, max_files_per_trigger=1)
+    _feed([str(tmp_path / "ahead"), *parts[2:]], source)
+    early = stream_playback.stream_qualified_plays(spark, str(source), out, max_files_per_trigger=1)
+    assert _rows(early) == _rows(playback.qualified_plays(spark.read.parquet(parts[2])))
     _feed(parts[:2], source)
-    # Made-up last sample far in the future: moves event time past every real sample.
-    end = Tables(spark, sf0001).player_observations().limit(0).unionByName(
-        spark.createDataFrame([(-1, dt.datetime(2100, 1, 1), "stopped", None, True, None, None, None, None, None, None)],
-                              Tables(spark, sf0001).player_observations().schema))
-    end.coalesce(1).write.parquet(str(tmp_path / "end"))
-    _feed([str(tmp_path / "end")], source)
     got = stream_playback.stream_qualified_plays(spark, str(source), out, max_files_per_trigger=1)
     assert _rows(got) == _rows(batch.qualified_plays(spark, sf0001))
+
+
+def test_plays_are_detected_again_only_from_where_they_can_change(spark, tmp_path):
+    """Made-up samples of one listener: ten tracks of 100 s in order, then late ones in the middle."""
+    schema = DECLARED["player_observations"]
+    begin = dt.datetime(2026, 1, 1)
+
+    def sample(second, track):
+        values = {"listener_id": 1, "observed_at": begin + dt.timedelta(seconds=second), "status": "playing", "track_id": track,
+                  "logging_enabled": True, "is_song": True, "duration_s": 100.0}
+        return tuple(values.get(name) for name in schema.names)
+
+    arrivals = [[sample(100 * k, f"t{k}") for k in range(5)], [sample(100 * k, f"t{k}") for k in range(5, 10)],
+                [sample(630, "late"), sample(650, "t6")]]
+    source, seen = tmp_path / "source", []
+    source.mkdir()
+    for n, rows in enumerate(arrivals):
+        seen += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"arrival-{n}"))
+        _feed([str(tmp_path / f"arrival-{n}")], source)
+        got = stream_playback.stream_qualified_plays(spark, str(source), str(tmp_path / "out"))
+        assert _rows(got) == _rows(playback.qualified_plays(spark.createDataFrame(seen, schema)))
+    since = [r.since for r in spark.read.parquet(str(tmp_path / "out" / "restarts")).orderBy("batch_id").collect()]
+    assert since == [None, begin + dt.timedelta(seconds=200), begin + dt.timedelta(seconds=500)]
+
+
+def test_empty_answer_fetched_first_replaces_a_later_one(spark, tmp_path):
+    """Made-up answers for one cell-day: the one fetched first has empty lists and arrives last."""
+    schema = DECLARED["weather_responses"]
+    lists = [f.name for f in schema["hourly"].dataType.fields]
+
+    def answer(number, hour, values):
+        row = {"response_id": number, "lat_bucket": 1.0, "lon_bucket": 2.0, "date": dt.date(2026, 1, 1),
+               "fetched_at": dt.datetime(2026, 1, 2, hour), "hourly": {k: values.get(k, []) for k in lists}}
+        return tuple(row.get(name) for name in schema.names)
+
+    full = {k: [1.0] for k in lists} | {"time": ["2026-01-01T00:00"], "weather_code": [1]}
+    source = tmp_path / "source"
+    source.mkdir()
+    for n, (row, expected) in enumerate([(answer(2, 9, full), 1), (answer(1, 3, {}), 0)]):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(str(tmp_path / f"answer-{n}"))
+        _feed([str(tmp_path / f"answer-{n}")], source)
+        assert jobs.stream_weather_ingest(spark, str(source), str(tmp_path / "out")).count() == expected
+
+
+def test_replayed_batch_leaves_no_second_copy(spark, sf0001, tmp_path):
+    """A made-up play moves to another date; its batch stops after the merge and is run again."""
+    play = {"id": "p", "track_id": "t", "track_name": "n", "artist_name": "a", "duration_ms": 1000, "source": "s"}
+
+    def arriving(day, arrived):
+        row = play | {"played_at": dt.datetime(2026, 1, day), "arrived_at": dt.datetime(2026, 2, arrived)}
+        plays = spark.createDataFrame([tuple(row.get(name) for name in DECLARED["plays"].names)], DECLARED["plays"])
+        return plays.select(F.lit("play").alias("kind"), F.struct("*").alias("play"), F.lit(None).cast(jobs.ANSWER_TYPE).alias("answer"))
+
+    root = str(tmp_path / "tables")
+    handle = jobs._maintain_enriched(spark, root, Tables(spark, sf0001).weather_codes(), False)
+    handle(arriving(5, 9), 0)
+    moved = arriving(2, 1)
+    Warehouse(spark, root).merge_plays(moved.select("play.*"))
+    handle(moved, 1)
+    assert [str(r.play_date) for r in jobs.read_enriched(spark, root).collect()] == ["2026-01-02"]
