@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words and tokens kept in the models: the most frequent ones.
-VOCABULARY, TOKENS = 50_000, 100_000
+from earshot.session import materialize
+
+#: A word or token is kept in a model if it makes up this share of all, so a model holds at most a million.
+LEAST_SHARE = 1e-6
 BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "gambling", "malware", "phishing", "pills", "porn", "sex",
                  "spam", "tracker", "warez", "xxx")
 #: A verdict of ``block`` without a rule needs this chance.
@@ -79,11 +81,18 @@ class Segmenter:
             "/" + w for p in re.findall(r"[^\W\d_]+", path.lower()) for w in self.split(p)]
 
 
+def _frequent(counts: DataFrame, total: Column) -> pd.DataFrame:
+    """The rows of ``counts`` whose ``total`` is at least ``LEAST_SHARE`` of all."""
+    stored = materialize(counts, "counts")
+    everything = stored.agg(F.sum(total)).first()[0] or 0
+    return stored.where(total >= LEAST_SHARE * everything).toPandas()
+
+
 def word_counts(texts: DataFrame, column: str) -> dict[str, int]:
-    """The most frequent words of a column of markup or text."""
+    """How often each word but the rarest occurs in a column of markup or text."""
     plain = F.regexp_replace(F.lower(F.col(column).cast("string")), r"<[^>]*>|&\w+;", " ")
     words = texts.select(F.explode(F.split(plain, r"[^\p{L}]+")).alias("word")).where("length(word) between 2 and 24")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY).toPandas()
+    top = _frequent(words.groupBy("word").count(), F.col("count"))
     return dict(zip(top["word"], top["count"].tolist()))
 
 
@@ -117,7 +126,7 @@ def judged_urls(pages: DataFrame, rules: Mapping[str, str], id_column: str = "pa
     learned = parts.where("ruled is not null").groupBy("host", "path", "ruled").agg(F.count("*").alias("pages"))
     seen = learned.select("ruled", "pages", F.explode(tokens("host", "path")).alias("token"))
     counts = seen.groupBy("token").agg(*(F.sum(F.when(F.col("ruled") == v, F.col("pages")).otherwise(0)).alias(v) for v in ("allow", "block")))
-    counts = counts.orderBy(F.desc(F.col("allow") + F.col("block")), "token").limit(TOKENS).toPandas()
+    counts = _frequent(counts, F.col("allow") + F.col("block"))
     totals = dict(learned.groupBy("ruled").agg(F.sum("pages")).collect())
     odds = _log_odds(dict(zip(counts["token"], zip(counts["allow"].tolist(), counts["block"].tolist()))))
     # What a rule itself asks for says nothing about the pages that no rule fits.
