@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,12 +25,13 @@ from earshot.llm.text import LETTERS, hashed_words
 from earshot.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
+#: Every pattern takes time in proportion to the text, also on a megabyte of digits or letters.
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_DOMAIN, _NAME = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), re.compile(r"[A-Za-z0-9._%+-]*")
 _DIGIT, _WORD = re.compile(r"[0-9]"), re.compile(r"[^\W\d_]+")
 #: Words looked at on either side of an identifier, and the characters that are searched for them.
 NEAR_WORDS, NEAR_CHARACTERS = 8, 120
@@ -42,25 +45,37 @@ def _luhn(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     digits = re.sub(r"[^0-9]", "", found) if kind in ("card", "phone") else ""
-    return (kind == "email" or kind == "ip" and all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in found.split("."))
+    return (kind == "ip" and all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in found.split("."))
             or kind == "card" and 13 <= len(digits) <= 19 and _luhn(digits) or kind == "phone" and 9 <= len(digits) <= 15)
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from left to right: a domain and all characters of a name before it, back to the last address."""
+    last = 0
+    for domain in _DOMAIN.finditer(text):
+        # Read backwards, the name is the run of its characters that ends at the @.
+        name = _NAME.match(text[last : domain.start()][::-1]).end()
+        if name:
+            yield domain.start() - name, domain.end()
+        last = domain.end() if name else domain.start() + 1
+
+
 def identifiers(text: str) -> list[tuple[str, int, int]]:
     """Direct identifiers as (kind, start, end), by kind and place; a match that fails its check is dropped."""
-    kinds = [k for k, sign in (("email", "@" in text), ("phone", "+" in text)) if sign]
+    found = [("email", a, b) for a, b in _emails(text)]
     if _DIGIT.search(text):
-        kinds += ["ip", "card"]
-    return [(k, m.start(), m.end()) for k in KINDS if k in kinds for m in _PATTERNS[k].finditer(text) if _valid(k, m[0])]
+        found += [(k, m.start(), m.end()) for k in KINDS[1:] for m in _PATTERNS[k].finditer(text) if _valid(k, m[0])]
+    return found
 
 
 def _contexts(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str, int, int]]:
     """Words near each identifier: the identifier, its context, the word and its place."""
     taken = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max, initial=0))
     for _, start, end in spans:
         before = list(_WORD.finditer(text, max(0, start - NEAR_CHARACTERS), start))[-NEAR_WORDS:]
         after = list(_WORD.finditer(text, end, end + NEAR_CHARACTERS))[:NEAR_WORDS]
-        words = [m for m in before + after if len(m[0]) > 2 and not any(a < m.end() and m.start() < b for a, b in taken if a < m.end())]
+        words = [m for m in before + after if len(m[0]) > 2 and reach[bisect_left(starts, m.end())] <= m.start()]
         context = " ".join(m[0] for m in words)
         for m in words:
             yield text[start:end].lower(), context, m[0], m.start(), m.end()
@@ -145,8 +160,9 @@ def sanitised(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
         return pd.Series([t if s is None else redact(t, [(x["kind"], x["start"], x["end"]) for x in s]) for t, s in zip(texts, found)],
                          dtype=object)
 
-    keyed = docs.withColumn("_key", F.xxhash64(id_column, F.coalesce(F.col(text_column).cast("string"), F.lit(""))))
-    return keyed.join(spans, "_key", "left").withColumn(text_column, replace(text_column, "_spans")).select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("_row"), F.xxhash64(id_column, F.coalesce(F.col(text_column).cast("string"), F.lit(""))).alias("_key"))
+    text = replace(F.col("_row")[text_column].cast("string"), "_spans")
+    return keyed.join(spans, "_key", "left").select(*(text.alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def redact(text: str, spans: list[tuple[str, int, int]]) -> str:

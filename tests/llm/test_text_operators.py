@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 import random
+import re
+import time
 
 import pandas as pd
 import pytest
@@ -110,6 +112,25 @@ def test_identifiers():
                      ("phone", "+49 (30) 1234567")]
 
 
+def test_identifiers_are_the_leftmost_matches_of_their_patterns():
+    # Made-up strings of the characters that identifiers consist of.
+    pick = random.Random(8)
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    for _ in range(3000):
+        text = "".join(pick.choice("ab1.@_-. 2") for _ in range(pick.randrange(40)))
+        found = personal_data.identifiers(text)
+        assert [(a, b) for k, a, b in found if k == "email"] == [m.span() for m in re.finditer(email, text)]
+        parts = [m for m in re.finditer(ip, text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [(a, b) for k, a, b in found if k == "ip"] == [m.span() for m in parts]
+
+
+@pytest.mark.parametrize("text", ["7" * 2_000_000, "a" * 2_000_000 + " @", "1.2." * 500_000, "a@b.co " * 20_000, " @b.co" * 300_000])
+def test_long_texts_take_time_in_proportion(text):
+    start = time.monotonic()
+    list(personal_data._contexts(text, personal_data.identifiers(text)))
+    assert time.monotonic() - start < 30
+
+
 def test_disclosing_terms_are_replaced(spark):
     # Made-up personal data: one address always stands near the same rare name.
     pick = random.Random(5)
