@@ -642,3 +642,24 @@ FROM loaded l LEFT JOIN per_day p ON l.arrival_date = p.arrival_date""".format(
     grid_lat=_grid("latitude"), grid_lon=_grid("longitude"))
 
 EQUIVALENT_RESULTS["backfill_arrival_days"] = BACKFILL_ARRIVAL_DAYS_SQL
+
+MONTHLY_RECAP_SQL = "WITH " + ENRICHED_CTE + """,
+dated AS (SELECT *, CAST(date_trunc('month', play_date) AS DATE) AS month_start FROM enriched),
+firsts AS (SELECT artist_name, min(month_start) AS month_start FROM dated GROUP BY artist_name),
+ranked AS (
+  SELECT month_start, 'artist' AS kind, artist_name AS value, count(*) AS n FROM dated GROUP BY ALL
+  UNION ALL SELECT month_start, 'track', track_id, count(*) FROM dated GROUP BY ALL
+  UNION ALL SELECT month_start, 'weather', weather_category, count(*) FROM dated GROUP BY ALL),
+tops AS (
+  SELECT * FROM ranked
+  QUALIFY row_number() OVER (PARTITION BY month_start, kind ORDER BY n DESC, value NULLS FIRST) = 1)
+SELECT month_start, count(*) AS plays,
+       CAST((sum(duration_ms) * 2 + 600) // 1200 AS DOUBLE) / 100 AS total_minutes,
+       count(DISTINCT artist_name) AS artists,
+       (SELECT count(*) FROM firsts f WHERE f.month_start = d.month_start) AS new_artists,
+       (SELECT value FROM tops t WHERE t.month_start = d.month_start AND kind = 'artist') AS top_artist,
+       (SELECT value FROM tops t WHERE t.month_start = d.month_start AND kind = 'track') AS top_track_id,
+       (SELECT value FROM tops t WHERE t.month_start = d.month_start AND kind = 'weather') AS most_common_weather
+FROM dated d GROUP BY month_start
+"""
+BY_QUERY["monthly_recap"] = MONTHLY_RECAP_SQL

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.calendar import DAY_PARTS, NIGHT, local_time_label, weekday_label
+from earshot.functions.measures import minutes_listened
 from earshot.operators.ranking import global_position
+from earshot.session import materialize
 
 HISTORY_COLUMNS = [
     "played_at", "track_name", "artist_name", "album_name", "duration_ms", "temperature_f",
@@ -208,3 +210,29 @@ def weather_listening_rate(enriched: DataFrame, hours: DataFrame, codes: DataFra
     return rates.join(F.broadcast(total)).select(
         "weather_category", "weather_hours", "plays", rate.alias("plays_per_hour"),
         F.when(F.col("all_plays") > 0, rate / (F.col("all_plays") / F.col("all_hours"))).alias("rate_index"))
+
+
+def monthly_recap(enriched: DataFrame) -> DataFrame:
+    """Per UTC month with plays: plays, minutes, artists, artists heard for the first time, and what was heard most.
+
+    ``enriched`` is first counted by month, artist, track and weather, so the
+    five figures that follow read counts instead of plays. Ties of the most
+    common values go to the smallest, NULL first.
+    """
+    keys = ["month_start", "artist_name", "track_id", "weather_category"]
+    counted = materialize(
+        enriched.withColumn("month_start", F.trunc("play_date", "month")).groupBy(*keys).agg(
+            F.count("*").alias("plays"), F.sum("duration_ms").alias("ms")), "monthly-counts")
+    figures = counted.groupBy("month_start").agg(
+        F.sum("plays").alias("plays"), minutes_listened("ms").alias("total_minutes"),
+        F.count_distinct("artist_name").alias("artists"))
+    first_heard = counted.groupBy("artist_name").agg(F.min("month_start").alias("month_start"))
+    recap = figures.join(first_heard.groupBy("month_start").agg(F.count("*").alias("new_artists")), "month_start", "left")
+    for value, name in (("artist_name", "top_artist"), ("track_id", "top_track_id"), ("weather_category", "most_common_weather")):
+        order = F.struct(-F.col("n"), F.col(value).isNotNull(), F.col(value))
+        top = counted.groupBy("month_start", value).agg(F.sum("plays").alias("n")).groupBy("month_start").agg(
+            F.min_by(value, order).alias(name))
+        recap = recap.join(top, "month_start")
+    return recap.select(
+        "month_start", "plays", "total_minutes", "artists", F.coalesce("new_artists", F.lit(0).cast("long")).alias("new_artists"),
+        "top_artist", "top_track_id", "most_common_weather")

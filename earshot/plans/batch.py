@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 
 from earshot.operators import diagnostics, marts, reports, staging, weather
 from earshot.plans.layers import Layers
+from earshot.plans.publish import publish_table, publish_view, with_snapshot
 from earshot.session import use_utc
 from earshot.sources.tables import Tables
 
@@ -29,8 +30,11 @@ def stage_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """The central fact: staged plays with hourly weather, its description and calendar parts."""
-    return Layers(spark, folder).enriched
+    """The central fact: staged plays with hourly weather, its description and calendar parts.
+
+    Published as the view ``silver_plays_enriched``.
+    """
+    return publish_view(Layers(spark, folder).enriched, "silver_plays_enriched")
 
 
 def explode_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,21 +44,21 @@ def explode_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze weather rows: one answer per cell-day, one row per hour."""
-    return Layers(spark, folder).bronze_weather
+    """Bronze weather rows: one answer per cell-day, one row per hour; also written as a daily snapshot."""
+    return with_snapshot(Layers(spark, folder).bronze_weather, "weather")
 
 
 def weather_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """Cell-days of plays whose weather is not answered yet."""
+    """Cell-days of plays whose weather is not answered yet; also written as a daily snapshot."""
     use_utc(spark)
     t = Tables(spark, folder)
-    return weather.weather_fetch_worklist(t.plays(), t.weather_responses())
+    return with_snapshot(weather.weather_fetch_worklist(t.plays(), t.weather_responses()), "weather-worklist")
 
 
 def location_hour_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct cell-hours of plays with both coordinates."""
+    """Distinct cell-hours of plays with both coordinates; also written as a daily snapshot."""
     use_utc(spark)
-    return weather.location_hour_buckets(Tables(spark, folder).plays())
+    return with_snapshot(weather.location_hour_buckets(Tables(spark, folder).plays()), "location-hours")
 
 
 def location_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,23 +68,23 @@ def location_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plays_by_artist(spark: SparkSession, folder: str) -> DataFrame:
-    """Artist mart."""
-    return Layers(spark, folder).artist_mart
+    """Artist mart, published as ``mart_plays_by_artist``."""
+    return publish_table(Layers(spark, folder).artist_mart, "mart_plays_by_artist")
 
 
 def plays_by_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Weather mart."""
-    return Layers(spark, folder).weather_mart
+    """Weather mart, published as ``mart_plays_by_weather``."""
+    return publish_table(Layers(spark, folder).weather_mart, "mart_plays_by_weather")
 
 
 def plays_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Location mart."""
-    return Layers(spark, folder).location_mart
+    """Location mart, published as ``mart_plays_by_location``."""
+    return publish_table(Layers(spark, folder).location_mart, "mart_plays_by_location")
 
 
 def album_rotation(spark: SparkSession, folder: str) -> DataFrame:
-    """Album mart."""
-    return Layers(spark, folder).album_mart
+    """Album mart, published as ``mart_new_album_rotation``."""
+    return publish_table(Layers(spark, folder).album_mart, "mart_new_album_rotation")
 
 
 def approx_plays_by_artist(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,3 +357,8 @@ def weather_listening_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per hour of each kind of weather."""
     layers = Layers(spark, folder)
     return reports.weather_listening_rate(layers.enriched, layers.bronze_weather, layers.tables.weather_codes())
+
+
+def monthly_recap(spark: SparkSession, folder: str) -> DataFrame:
+    """Recap of the listening history by month."""
+    return reports.monthly_recap(Layers(spark, folder).enriched)
