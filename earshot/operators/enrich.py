@@ -68,6 +68,16 @@ def join_weather_codes(plays: DataFrame, codes: DataFrame) -> DataFrame:
     return plays.join(lookup, plays["weather_code"] == lookup["_c_code"], "left").drop("_c_code")
 
 
+def with_calendar_parts(plays: DataFrame) -> DataFrame:
+    """``plays`` with weekday, month, part of the day and days since release, for reports that need no weather."""
+    return plays.withColumns({
+        "day_of_week": cal.day_of_week("played_at"),
+        "month": cal.month("played_at"),
+        "time_of_day": cal.time_of_day("played_at"),
+        "days_since_release": cal.days_since_release("played_at", "release_date"),
+    })
+
+
 def enrich_plays(staged: DataFrame, bronze_weather: DataFrame, codes: DataFrame) -> DataFrame:
     """27 columns: staged play, weather values, code description and calendar parts."""
     return enrich_plays_flagged(staged, bronze_weather, codes).drop("weather_matched")
@@ -76,12 +86,6 @@ def enrich_plays(staged: DataFrame, bronze_weather: DataFrame, codes: DataFrame)
 def enrich_plays_flagged(staged: DataFrame, bronze_weather: DataFrame, codes: DataFrame) -> DataFrame:
     """The enriched fact plus ``weather_matched``: whether a stored weather row was found."""
     joined = join_weather_codes(join_weather(staged, bronze_weather, flag=True), codes)
-    return joined.select(
-        *[c for c in ENRICHED_COLUMNS[:22]],
-        "play_date",
-        cal.day_of_week("played_at").alias("day_of_week"),
-        cal.month("played_at").alias("month"),
-        cal.time_of_day("played_at").alias("time_of_day"),
-        cal.days_since_release("played_at", "release_date").alias("days_since_release"),
-        "weather_matched",
+    return with_calendar_parts(joined).select(
+        *ENRICHED_COLUMNS[:22], "play_date", "day_of_week", "month", "time_of_day", "days_since_release", "weather_matched"
     )

@@ -121,12 +121,12 @@ def location_center(spark: SparkSession, folder: str) -> DataFrame:
 
 def plays_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per part of the day, four rows."""
-    return reports.plays_by_time_of_day(Layers(spark, folder).enriched)
+    return reports.plays_by_time_of_day(Layers(spark, folder).dated)
 
 
 def plays_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per weekday present."""
-    return reports.plays_by_day_of_week(Layers(spark, folder).enriched)
+    return reports.plays_by_day_of_week(Layers(spark, folder).dated)
 
 
 def top_artists(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:

@@ -40,6 +40,11 @@ class Layers:
     def staged(self) -> DataFrame:
         return staging.stage_plays(self.deduped, self.rounding)
 
+    @cached_property
+    def dated(self) -> DataFrame:
+        """Deduplicated plays with calendar parts: what reports without weather read."""
+        return enrich.with_calendar_parts(self.deduped)
+
     @cached_property
     def enriched_flagged(self) -> DataFrame:
         return enrich.enrich_plays_flagged(self.staged, self.bronze_weather, self.tables.weather_codes())
@@ -68,7 +73,7 @@ class Layers:
 
     @cached_property
     def album_mart(self) -> DataFrame:
-        return marts.album_rotation(self.enriched)
+        return marts.album_rotation(self.dated)
 
     def marts(self) -> dict[str, DataFrame]:
         return {
