@@ -64,6 +64,28 @@ def test_operators_take_empty_tables(spark):
     assert personal_data.personal_spans(none).count() == 0
 
 
+def test_archives_urls_and_models_take_empty_tables(spark, tmp_path):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    archives.write_archives(none, str(tmp_path / "none"))
+    assert archives.merged_index(archives.read_archives(spark, str(tmp_path / "none"))).count() == 0
+    assert url_filter.judged_urls(none, {"org/": "allow"}).count() == 0
+    unlabelled = pd.DataFrame({"text": pd.Series([], dtype=object), "label": pd.Series([], dtype=float)})
+    row = docs_frame(spark, ["some words"]).select(
+        toxicity.toxicity_score(toxicity.fit_toxicity(unlabelled), "text").alias("t"),
+        quality.quality_score(quality.fit_quality(unlabelled), "text").alias("q"),
+        language.language(language.LanguageModel(unlabelled), "text").alias("l")).first()
+    assert row.t == 0.5 and 0 <= row.q <= 1 and row.l["lang"] == "und"
+
+
+def test_rows_without_an_id_and_repeated_rows_are_kept(spark):
+    # Made-up personal data.
+    rows = [(None, "mail a.b@x.example.org"), (None, None), (4, "same words here"), (4, "same words here")]
+    docs = spark.createDataFrame([(k, t, 1, "x") for k, t in rows], "doc_id long, text string, _key int, _spans string")
+    clean = sorted((r.text or "", r._key, r._spans) for r in personal_data.sanitised(docs).collect())
+    assert clean == [("", 1, "x"), ("mail [email]", 1, "x"), ("same words here", 1, "x"), ("same words here", 1, "x")]
+    assert jaccard_join.similar_classes(docs).count() == packing.packed(docs).count() == fingerprints.edit_fingerprints(docs).count() == 4
+
+
 def test_reordered_passages_are_found(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     halves = "so: IOTA kappa, lambda mu zeta eta theta -- well, alpha beta gamma delta epsilon."
