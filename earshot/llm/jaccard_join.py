@@ -97,7 +97,7 @@ def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
     marker of each goes on, so a hash that a large part of all documents holds
     costs one entry per batch.
     """
-    entry = np.dtype([("hash", np.uint64), ("key", np.int64)])
+    entry = np.dtype([("hash", np.uint64), ("key", np.int64), ("counted", np.bool_)])
 
     def credit(keys: np.ndarray) -> tuple[bytes, bytes]:
         distinct, count = np.unique(keys, return_counts=True)
@@ -109,7 +109,7 @@ def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
             arrays = [np.frombuffer(b, np.uint64) for b in batch["sample"]]
             if not arrays:
                 continue
-            rows = np.empty(sum(map(len, arrays)), entry)
+            rows = np.zeros(sum(map(len, arrays)), entry)
             rows["hash"] = np.concatenate(arrays)
             rows["key"] = np.repeat(batch["key"].to_numpy(np.int64), [len(a) for a in arrays])
             rows = rows[np.argsort(rows["hash"], kind="stable")]
@@ -117,6 +117,7 @@ def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
             count = np.diff(first, append=len(rows))
             keys, counts = credit(rows["key"][np.repeat(count > 1, count)])
             rows = rows[first]
+            rows["counted"] = count > 1
             rows["key"][count > 1] = 0
             shard = (scramble(rows["hash"]) % np.uint64(shards)).astype(np.int64)
             rows = rows[np.argsort(shard, kind="stable")]
@@ -129,9 +130,8 @@ def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
         rows = np.unique(np.frombuffer(b"".join(group["entries"]), entry))
         first = np.flatnonzero(np.diff(rows["hash"], prepend=~rows["hash"][:1])) if len(rows) else np.empty(0, np.int64)
         count = np.diff(first, append=len(rows))
-        keys = rows["key"][np.repeat(count > 1, count)]
         # A marker alone had its classes counted where it was made.
-        found, number = np.unique(keys[keys != 0], return_counts=True)
+        found, number = np.unique(rows["key"][np.repeat(count > 1, count) & ~rows["counted"]], return_counts=True)
         return pd.DataFrame({
             "key": np.concatenate([found, np.frombuffer(b"".join(group["keys"]), np.int64)]),
             "shared": np.concatenate([number, np.frombuffer(b"".join(group["counts"]), np.int64)]),

@@ -54,6 +54,19 @@ def test_similar_classes_equal_brute_force(spark, width, percent):
     assert {r.doc: (r.n, r.component) for r in found} == brute_force_classes(texts, width, percent)
 
 
+def test_document_0_meets_its_near_copy_in_another_batch(spark):
+    words = [f"w{k}" for k in range(150)]
+    docs = docs_frame(spark, [" ".join(words), " ".join([*words[:70], "other", *words[71:]]), "nothing like it at all"])
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, 1)
+    try:
+        found = jaccard_join.similar_classes(docs, 4, 85).collect()
+    finally:
+        spark.conf.set(size, usual)
+    assert {r.doc: r.component for r in found} == {0: 0, 1: 0, 2: 2}
+
+
 def test_operators_take_empty_tables(spark):
     none = docs_frame(spark, ["x"]).where("false")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
