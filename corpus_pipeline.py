@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from earshot.llm import queries
 from earshot.llm.decontamination import contaminated
 from earshot.llm.jaccard_join import similar_classes
-from earshot.llm.language import UNKNOWN, language
+from earshot.llm.language import language
 from earshot.llm.packing import packed
 from earshot.llm.personal_data import sanitised
 from earshot.session import materialize
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters: no language can be told for them."""
+    """Drop documents without letters: no language can be told for them.
+
+    Their score is 0. Where no document is tagged, no language is learned and
+    texts with letters are named unknown too, but they stay.
+    """
     model = queries.fitted_language_model(docs)
-    return docs.where(language(model, "text")["lang"] != UNKNOWN)
+    return docs.where(language(model, "text")["score"] > 0)
 
 
 def one_of_each_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
