@@ -5,7 +5,9 @@ identifier is near: their pointwise mutual information over the whole corpus,
 as a share of the identifier's own information. Terms above a first threshold
 are generalised (replaced by their kind), above a second removed. A term counts
 only if it stands near the identifier in several different contexts, so copies
-of one text do not make all of its words suspicious.
+of one text do not make all of its words suspicious. A disclosing term gives a
+person away wherever it stands, so it is replaced in all texts, also far from
+the identifier and in texts without one.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -68,17 +70,23 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _contexts(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str, int, int]]:
-    """Words near each identifier: the identifier, its context, the word and its place."""
+def _outside(spans: list[tuple[str, int, int]]) -> Callable[[re.Match], bool]:
+    """Tells of a word whether it overlaps none of the spans."""
     taken = sorted((a, b) for _, a, b in spans)
     starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max, initial=0))
+    return lambda m: reach[bisect_left(starts, m.end())] <= m.start()
+
+
+def _contexts(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str]]:
+    """Words near each identifier: the identifier, its context and the word."""
+    outside = _outside(spans)
     for _, start, end in spans:
         before = list(_WORD.finditer(text, max(0, start - NEAR_CHARACTERS), start))[-NEAR_WORDS:]
         after = list(_WORD.finditer(text, end, end + NEAR_CHARACTERS))[:NEAR_WORDS]
-        words = [m for m in before + after if len(m[0]) > 2 and reach[bisect_left(starts, m.end())] <= m.start()]
-        context = " ".join(m[0] for m in words)
-        for m in words:
-            yield text[start:end].lower(), context, m[0], m.start(), m.end()
+        words = [m[0] for m in before + after if len(m[0]) > 2 and outside(m)]
+        context = " ".join(words)
+        for word in words:
+            yield text[start:end].lower(), context, word
 
 
 def _key(*parts: str) -> int:
@@ -102,13 +110,39 @@ def _term_counts(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
     return texts.mapInPandas(count, "term long, number long").groupBy("term").agg(F.sum("number").alias("number"))
 
 
+def _slots(terms: DataFrame) -> np.ndarray:
+    return terms.select(F.expr(f"term & {_SLOTS - 1}").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
+
+
+def _occurrences(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """All words whose slot is in ``wanted``, except within identifiers: the text's ``key``, the ``term`` and its place."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = np.zeros(_SLOTS, bool)
+        marks[wanted] = True
+        for batch in batches:
+            words, owner = hashed_words([" ".join(_WORD.findall(t)) for t in batch["text"]], LETTERS)
+            hits = np.flatnonzero(marks[words % np.uint64(_SLOTS)])
+            rows, first = np.unique(owner[hits], return_index=True)
+            found = []
+            for row, own in zip(rows, np.split(hits, first[1:])):
+                text, start = batch["text"].iloc[row], np.searchsorted(owner, row)
+                places, outside = list(_WORD.finditer(text)), _outside(identifiers(text))
+                found += [(batch["key"].iloc[row], int(words[k].view(np.int64)), *places[k - start].span())
+                          for k in own if outside(places[k - start])]
+            yield pd.DataFrame(found, columns=["key", "term", "start", "end"])
+
+    # Without wanted terms no text is read.
+    return texts.where(F.lit(len(wanted) > 0)).mapInPandas(search, "key long, term long, start int, end int")
+
+
 def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9, contexts: int = 3,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Personal data of every text.
 
     Returns one row per input row: ``doc`` (the id), ``key`` (a hash of id and
     text), ``base``, the direct identifiers, and ``terms``, the disclosing
-    terms, both arrays of (kind, start, end) in code points, end exclusive.
+    terms wherever they stand, both arrays of (kind, start, end) in code points, end exclusive.
     Terms have the kind ``general`` or ``removed``. ``generalise`` and
     ``remove`` are shares of an identifier's information, ``contexts`` the
     different contexts a term must share with it. NULL texts count as empty;
@@ -117,33 +151,33 @@ def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9
     texts = docs.select(F.col(id_column).alias("doc"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     span = "array<struct<kind:string,start:int,end:int>>"
 
-    @F.pandas_udf(f"base {span}, near array<struct<entity:long,context:long,term:long,start:int,end:int>>")
+    @F.pandas_udf(f"base {span}, near array<struct<entity:long,context:long,term:long>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             base, near = [], []
             for text in batch:
                 spans = identifiers(text)
                 found = list(_contexts(text, spans))
-                terms = hashed_words([w for _, _, w, _, _ in found], LETTERS)[0].view(np.int64) if found else []
+                terms = hashed_words([w for _, _, w in found], LETTERS)[0].view(np.int64) if found else []
                 base.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                near.append([{"entity": _key(e), "context": _key(c), "term": int(t), "start": a, "end": b}
-                             for (e, c, _, a, b), t in zip(found, terms, strict=True)])
+                near.append([{"entity": _key(e), "context": _key(c), "term": int(t)}
+                             for (e, c, _), t in zip(found, terms, strict=True)])
             yield pd.DataFrame({"base": base, "near": near})
 
     searched = materialize(texts.select("doc", F.xxhash64("doc", "text").alias("key"), search("text").alias("found"))
                            .select("doc", "key", "found.base", "found.near"), "identifiers")
-    near = searched.select("key", F.explode("near").alias("n")).select("key", "n.*")
-    distinct = near.select("entity", "context", "term").distinct()
+    distinct = searched.select(F.explode("near").alias("n")).select("n.*").distinct()
     together = materialize(distinct.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= contexts), "together")
-    slots = together.select(F.expr(f"term & {_SLOTS - 1}").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)
-    counts = materialize(_term_counts(texts, slots), "terms")
+    counts = materialize(_term_counts(texts, _slots(together)), "terms")
     total = counts.where("term = 0").agg(F.sum("number")).first()[0] or 1
     entities = distinct.groupBy("entity").agg(F.count_distinct("context").alias("mentions"))
     information = F.log2(F.lit(float(max(2, total))) / F.col("mentions"))
     shared = F.log2(F.col("both") * float(total) / (F.greatest("number", "both") * F.col("mentions")))
     disclosing = together.join(counts, "term").join(entities, "entity").select(
-        "entity", "term", (shared / information).alias("share")).where(F.col("share") >= generalise)
-    terms = near.join(disclosing, ["entity", "term"]).groupBy("key", "start", "end").agg(F.max("share").alias("share")).select(
+        "term", (shared / information).alias("share")).where(F.col("share") >= generalise)
+    disclosing = materialize(disclosing.groupBy("term").agg(F.max("share").alias("share")), "disclosing")
+    places = _occurrences(texts.select(F.xxhash64("doc", "text").alias("key"), "text"), _slots(disclosing))
+    terms = places.join(disclosing, "term").groupBy("key", "start", "end").agg(F.max("share").alias("share")).select(
         "key", F.struct(F.when(F.col("share") >= remove, "removed").otherwise("general").alias("kind"), "start", "end").alias("span"))
     terms = terms.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("terms"))
     return searched.select("doc", "key", "base").join(terms, "key", "left").withColumn(
@@ -152,7 +186,7 @@ def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9
 
 def sanitised(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **thresholds: float) -> DataFrame:
     """``docs`` with personal data replaced in the text by its kind, such as ``[email]``; removed terms leave ``[...]``."""
-    spans = personal_spans(docs, id_column=id_column, text_column=text_column, **thresholds).where("size(base) > 0")
+    spans = personal_spans(docs, id_column=id_column, text_column=text_column, **thresholds).where("size(base) + size(terms) > 0")
     spans = spans.select(F.col("key").alias("_key"), F.concat("base", "terms").alias("_spans")).dropDuplicates(["_key"])
 
     @F.pandas_udf("string")

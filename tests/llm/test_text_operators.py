@@ -179,6 +179,19 @@ def test_disclosing_terms_are_replaced(spark):
     assert all(result[k] == texts[k] for k in range(5, len(texts)))
 
 
+def test_disclosing_terms_are_replaced_in_all_texts(spark):
+    # Made-up personal data: the name also stands far from the address, and in a text without it.
+    pick = random.Random(6)
+    fill = [" ".join(f"w{'abcdefghij'[pick.randrange(10)]}{'klmnopqrst'[pick.randrange(10)]}" for _ in range(60)) for _ in range(60)]
+    texts = [f"{t} Zebulon {t[:20]} zeb@x.example.org" for t in fill[:8]] + fill[8:]
+    texts[0] = f"Zebulon {texts[0]}"
+    texts[20] = f"é {fill[20]} ZEBULON’s {fill[21]}"
+    result = {r.doc_id: r.text for r in personal_data.sanitised(docs_frame(spark, texts)).collect()}
+    assert not [k for k in result if "zebulon" in result[k].lower()]
+    assert re.fullmatch(rf"é {fill[20]} \[(\.\.\.|term)\]’s {fill[21]}", result[20])
+    assert all(result[k] == texts[k] for k in range(8, 60) if k != 20)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     pages = [(1, "http://b.example.org/x", long), (2, "http://a.example.org/", long), (3, None, None), (4, "http://a.example.org/", "tiny"),
