@@ -226,6 +226,15 @@ def test_url_verdicts(spark):
     assert url_filter.Segmenter({"green": 5, "tree": 5, "casino": 2}).split("greentreecasino") == ["green", "tree", "casino"]
 
 
+def test_rare_words_of_hosts_count_in_large_tables(spark):
+    pages = [(k, f"http://zorblatgreen.example.org/no/{k}") for k in range(30)]
+    pages += [(30, "http://zorblatquimpel.example.net/"), (31, "http://unheard.example.net/")]
+    table = spark.createDataFrame(pages, "page_id long, url string").repartition(8).selectExpr(
+        "*", "if(page_id = 30, 'zorblat quimpel', repeat('green tree ', 40000)) as html")
+    rows = {r.page_id: r for r in url_filter.judged_urls(table, {"org/": "allow", "example.org/no/": "block"}).collect()}
+    assert rows[30].block_score > rows[31].block_score
+
+
 def made_up(words, count, seed):
     pick = random.Random(seed)
     return [" ".join(pick.choice(words) for _ in range(pick.randrange(20, 60))) for _ in range(count)]
