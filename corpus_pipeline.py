@@ -29,10 +29,15 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class (five-word shingles, similarity 80 %)."""
-    classes = similar_classes(docs, width=5, percent=80)
-    return docs.join(classes.where("doc <> component").select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_anti").select(
-        docs.columns)
+    """Keep one row of each near-duplicate class, with the smallest id there (five-word shingles, similarity 80 %).
+
+    Rows are told apart by a number of their own, since ids may be missing or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = similar_classes(rows, width=5, percent=80, id_column="_row").withColumnRenamed("doc", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

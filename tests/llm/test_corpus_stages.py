@@ -12,3 +12,10 @@ def docs_frame(spark, rows):
 def test_documents_stay_where_no_language_is_tagged(spark):
     docs = docs_frame(spark, [(1, "some words"), (2, "andere Worte"), (3, "12 34 !"), (4, None), (5, "")])
     assert sorted(r.doc_id for r in corpus_pipeline.in_a_known_language(spark, docs, "").collect()) == [1, 2]
+
+
+def test_one_row_of_each_class_stays(spark):
+    text, near = " ".join(f"w{k}" for k in range(80)), " ".join(f"w{k}" for k in range(1, 81))
+    docs = docs_frame(spark, [(None, text), (5, near), (3, text), (3, text), (None, "all alone here"), (None, "all alone here"), (9, "x y z")])
+    kept = corpus_pipeline.one_of_each_near_copy(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "all alone here"), (3, text), (9, "x y z")]
