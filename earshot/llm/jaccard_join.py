@@ -90,18 +90,25 @@ def shingle_sets(docs: DataFrame, width: int, share: float, id_column: str, text
     return rows.mapInPandas(build, "doc long, n long, key long, sample binary")
 
 
-def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
-    """Per class key: how many of its sampled hashes also occur in another class.
+#: A sampled hash and its class, or a marker that its classes in one batch are counted.
+_ENTRY = np.dtype([("hash", np.uint64), ("key", np.int64), ("counted", np.bool_)])
+#: A class and how many of its hashes other classes of one batch share.
+_CREDIT = np.dtype([("key", np.int64), ("shared", np.int64)])
+
+
+def _dealt_hashes(sets: DataFrame, shards: int) -> DataFrame:
+    """Entries by hash, and the credits of each batch by class key, dealt over the shards.
 
     Hashes found in several classes of one batch are counted there, and only a
     marker of each goes on, so a hash that a large part of all documents holds
     costs one entry per batch.
     """
-    entry = np.dtype([("hash", np.uint64), ("key", np.int64), ("counted", np.bool_)])
 
-    def credit(keys: np.ndarray) -> tuple[bytes, bytes]:
-        distinct, count = np.unique(keys, return_counts=True)
-        return distinct.tobytes(), count.astype(np.int64).tobytes()
+    def deal(rows: np.ndarray, by: np.ndarray) -> list[bytes]:
+        shard = (scramble(by) % np.uint64(shards)).astype(np.int64)
+        rows = rows[np.argsort(shard, kind="stable")]
+        ends = np.cumsum(np.bincount(shard, minlength=shards))
+        return [rows[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -109,37 +116,37 @@ def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
             arrays = [np.frombuffer(b, np.uint64) for b in batch["sample"]]
             if not arrays:
                 continue
-            rows = np.zeros(sum(map(len, arrays)), entry)
+            rows = np.zeros(sum(map(len, arrays)), _ENTRY)
             rows["hash"] = np.concatenate(arrays)
             rows["key"] = np.repeat(batch["key"].to_numpy(np.int64), [len(a) for a in arrays])
             rows = rows[np.argsort(rows["hash"], kind="stable")]
             first = np.flatnonzero(np.diff(rows["hash"], prepend=~rows["hash"][:1]))
             count = np.diff(first, append=len(rows))
-            keys, counts = credit(rows["key"][np.repeat(count > 1, count)])
+            keys, shared = np.unique(rows["key"][np.repeat(count > 1, count)], return_counts=True)
+            credits = np.empty(len(keys), _CREDIT)
+            credits["key"], credits["shared"] = keys, shared
             rows = rows[first]
             rows["counted"] = count > 1
             rows["key"][count > 1] = 0
-            shard = (scramble(rows["hash"]) % np.uint64(shards)).astype(np.int64)
-            rows = rows[np.argsort(shard, kind="stable")]
-            ends = np.cumsum(np.bincount(shard, minlength=shards))
-            parts = [rows[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
-            yield pd.DataFrame({"shard": range(shards), "entries": parts, "keys": [keys] + [b""] * (shards - 1),
-                                "counts": [counts] + [b""] * (shards - 1)})
+            yield pd.DataFrame({"shard": range(shards), "entries": deal(rows, rows["hash"]),
+                                "credits": deal(credits, keys.view(np.uint64))})
+
+    return sets.where("key is not null").select("key", "sample").mapInPandas(split, "shard int, entries binary, credits binary")
+
+
+def _shared_hashes(sets: DataFrame, shards: int) -> DataFrame:
+    """Per class key: how many of its sampled hashes also occur in another class."""
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.unique(np.frombuffer(b"".join(group["entries"]), entry))
+        rows = np.unique(np.frombuffer(b"".join(group["entries"]), _ENTRY))
         first = np.flatnonzero(np.diff(rows["hash"], prepend=~rows["hash"][:1])) if len(rows) else np.empty(0, np.int64)
         count = np.diff(first, append=len(rows))
         # A marker alone had its classes counted where it was made.
         found, number = np.unique(rows["key"][np.repeat(count > 1, count) & ~rows["counted"]], return_counts=True)
-        return pd.DataFrame({
-            "key": np.concatenate([found, np.frombuffer(b"".join(group["keys"]), np.int64)]),
-            "shared": np.concatenate([number, np.frombuffer(b"".join(group["counts"]), np.int64)]),
-        })
-
-    pieces = sets.where("key is not null").select("key", "sample").mapInPandas(
-        split, "shard int, entries binary, keys binary, counts binary")
-    return pieces.groupBy("shard").applyInPandas(meet, "key long, shared long").groupBy("key").agg(
+        credits = np.frombuffer(b"".join(group["credits"]), _CREDIT)
+        return pd.DataFrame({"key": np.concatenate([found, credits["key"]]), "shared": np.concatenate([number, credits["shared"]])})
+
+    return _dealt_hashes(sets, shards).groupBy("shard").applyInPandas(meet, "key long, shared long").groupBy("key").agg(
         F.sum("shared").alias("shared"))
 
 
