@@ -43,9 +43,13 @@ def with_top_values(figures: DataFrame, df: DataFrame, keys: list[str], tops: li
     return out
 
 
-def plays_by_artist(enriched: DataFrame) -> DataFrame:
-    """Per artist: plays, distinct track ids, minutes, mean temperature, most common weather and part of day."""
-    figures = enriched.groupBy("artist_name").agg(
+def plays_by_artist(enriched: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per artist: plays, distinct track ids, minutes, mean temperature, most common weather and part of day.
+
+    Like every mart, it can be made apart for each value of the columns ``within``, such as each listener.
+    """
+    keys = [*within, "artist_name"]
+    figures = enriched.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_plays"),
         F.count_distinct("track_id").alias("unique_tracks"),
         minutes_listened("duration_ms").alias("total_minutes"),
@@ -54,9 +58,9 @@ def plays_by_artist(enriched: DataFrame) -> DataFrame:
         F.max("played_at").alias("last_played"),
     )
     return with_top_values(
-        figures, enriched, ["artist_name"],
+        figures, enriched, keys,
         [("weather_category", "most_common_weather"), ("time_of_day", "most_common_time_of_day")],
-    ).select(*ARTIST_MART_COLUMNS)
+    ).select(*within, *ARTIST_MART_COLUMNS)
 
 
 ARTIST_MART_COLUMNS = [
@@ -68,12 +72,12 @@ LOCATION_MART_COLUMNS = [
 ]
 
 
-def plays_by_weather(enriched: DataFrame) -> DataFrame:
+def plays_by_weather(enriched: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per weather category, description, severity and 10-degree bucket: plays, minutes, artists."""
     return (
         enriched.where(F.col("weather_category").isNotNull())
         .withColumn("temp_bucket_f", temperature_bucket("temperature_f"))
-        .groupBy("weather_category", "weather_description", "weather_severity", "temp_bucket_f")
+        .groupBy(*within, "weather_category", "weather_description", "weather_severity", "temp_bucket_f")
         .agg(
             F.count(F.lit(1)).alias("play_count"),
             minutes_listened("duration_ms").alias("minutes_listened"),
@@ -82,24 +86,24 @@ def plays_by_weather(enriched: DataFrame) -> DataFrame:
     )
 
 
-def plays_by_location(enriched: DataFrame) -> DataFrame:
+def plays_by_location(enriched: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per grid cell with a latitude bucket: plays, minutes, artists, top artist, mean temperature."""
     located = enriched.where(F.col("lat_bucket").isNotNull())
-    keys = ["lat_bucket", "lon_bucket"]
+    keys = [*within, "lat_bucket", "lon_bucket"]
     figures = located.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("play_count"),
         minutes_listened("duration_ms").alias("minutes_listened"),
         F.count_distinct("artist_name").alias("unique_artists"),
         rounded_mean("temperature_f", 1).alias("avg_temp_f"),
     )
-    return with_top_values(figures, located, keys, [("artist_name", "top_artist")]).select(*LOCATION_MART_COLUMNS)
+    return with_top_values(figures, located, keys, [("artist_name", "top_artist")]).select(*within, *LOCATION_MART_COLUMNS)
 
 
-def album_rotation(enriched: DataFrame) -> DataFrame:
+def album_rotation(enriched: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per dated album: days from release to first play, plays, minutes, age of the latest play."""
     return (
         enriched.where(F.col("release_date").isNotNull())
-        .groupBy("artist_name", "album_name", "release_date")
+        .groupBy(*within, "artist_name", "album_name", "release_date")
         .agg(
             F.min("days_since_release").alias("days_until_first_play"),
             F.count(F.lit(1)).alias("total_plays"),

@@ -42,8 +42,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     # Of a repeated key the last value counts, as in other JSON readers.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = payloads.withColumn("_v", F.expr("try_parse_json(body)"))
-    # The parser ignores what follows the first value; inside a list with a closing mark it cannot.
-    alone = F.expr("""try_variant_get(try_parse_json('[' || body || ',"end"]'), '$[1]', 'string') = 'end'""")
+    # The parser ignores what follows the first value; in a list it cannot. A single value leaves
+    # the closing mark in the second place, and nothing in a third.
+    alone = F.expr("""try_variant_get(try_parse_json('[' || body || ',"end"]'), '$[1]', 'string') = 'end'
+                      AND try_variant_get(try_parse_json('[' || body || ',"end"]'), '$[2]', 'variant') IS NULL""")
     parsed = parsed.withColumn(
         "_object", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT<") & alone, F.lit(False))
     )
@@ -87,9 +89,10 @@ def _coordinate(field: str) -> Column:
 
 def _release() -> Column:
     t = F.col("_t_release_date")
-    text = F.when(t == "STRING", _get("release_date", "string")).otherwise(
-        F.expr("to_json(variant_get(_v, '$.release_date'))")
-    )
+    # A parsed decimal forgets its zeros: 2001.0 would read 2001.
+    decimal = ~t.isin(INTEGER_TYPES) & ~t.isin("BOOLEAN", "VOID")
+    text = (F.when(t == "STRING", _get("release_date", "string")).when(decimal, F.get_json_object("body", "$.release_date"))
+            .otherwise(F.expr("to_json(variant_get(_v, '$.release_date'))")))
     return normalize_release_date(t, text, _get("release_date", "bigint"))
 
 

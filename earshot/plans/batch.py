@@ -362,3 +362,31 @@ def weather_listening_rate(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_recap(spark: SparkSession, folder: str) -> DataFrame:
     """Recap of the listening history by month."""
     return reports.monthly_recap(Layers(spark, folder).enriched)
+
+
+def materialize_layers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the silver views and gold tables; by default below a new folder of the session's checkpoint folder."""
+    from earshot.plans import warehouse_layers
+    from earshot.session import fresh_dir
+    from earshot.sources.tables import table_path
+
+    bronze = {name: table_path(folder, name) for name in ("plays", "weather_responses", "weather_codes")}
+    return warehouse_layers.materialize_layers(spark, bronze, root or fresh_dir(spark, "layers"))
+
+
+def listener_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Artist mart of every listener; all four marts and the play events are stored apart for each listener."""
+    from earshot.plans import listener_marts as marts_of_listeners
+    from earshot.session import fresh_dir
+
+    return marts_of_listeners.listener_marts(spark, Tables(spark, folder), root or fresh_dir(spark, "listeners"))
+
+
+def rebuild_from_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Enriched plays made anew from the posted payloads, together with the marts and data checks."""
+    from earshot.plans import rebuild
+    from earshot.session import fresh_dir
+
+    t = Tables(spark, folder)
+    return rebuild.rebuild_from_payloads(spark, t.play_payloads(), t.weather_responses(), t.weather_codes(),
+                                         root or fresh_dir(spark, "rebuilt"))

@@ -9,6 +9,7 @@ and appends a run-log row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import enrich, marts, quality, reports, staging, weather
 from earshot.operators.weather import CELL_DAY
+from earshot.plans.weather_fetch import fetch_missing_weather
 from earshot.session import use_utc
 from earshot.sources import landing
 from earshot.sources.warehouse import Warehouse, row_counts_json, run_log_row
@@ -94,11 +96,15 @@ def outcome_row(spark: SparkSession, published: dict[str, DataFrame], checks: Da
     return run_log_row(spark, dag_id, run_id, "failure", QUALITY_STEP, "{}")
 
 
-def daily_listening_refresh(spark: SparkSession, landing_root: str, responses: DataFrame, codes: DataFrame,
+def daily_listening_refresh(spark: SparkSession, landing_root: str, responses: DataFrame | None, codes: DataFrame,
                             warehouse_root: str, day: dt.date, dag_id: str, run_id: str,
-                            snapshot_root: str | None = None) -> DataFrame:
+                            snapshot_root: str | None = None,
+                            transport: Callable[[dict], dict] | None = None) -> DataFrame:
     """Run the daily refresh for arrival day ``day`` and return its run-log row.
 
+    The weather comes from ``responses``, answers already at hand. Without them
+    it is requested from the weather service, or through ``transport``.
+
     A day without plays changes no table and returns a success row with
     the marts' current counts.
     """
@@ -111,7 +117,10 @@ def daily_listening_refresh(spark: SparkSession, landing_root: str, responses: D
                      else wh.spark.createDataFrame([], "x int") for name in reports.MART_NAMES}
         return run_log_row(spark, dag_id, run_id, "success", None, row_counts_json(mart_counts(published)))
     wh.replace_plays_days(rows.withColumn("arrival_date", F.lit(day)))
-    load_weather_for(wh, rows, responses, snapshot_root, day.isoformat()).unpersist()
+    if responses is None:
+        fetch_missing_weather(wh, weather.play_cell_days(rows), transport)
+    else:
+        load_weather_for(wh, rows, responses, snapshot_root, day.isoformat()).unpersist()
     published, checks = rebuild(wh, codes)
     row = outcome_row(spark, published, checks, dag_id, run_id)
     row = spark.createDataFrame(row.collect(), row.schema)

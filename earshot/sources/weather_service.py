@@ -22,7 +22,7 @@ from earshot import schemas
 # Hourly variables requested from the service, and their units.
 HOURLY_VARIABLES = ["temperature_2m", "apparent_temperature", "precipitation", "weather_code", "wind_speed_10m"]
 UNITS = {"temperature_unit": "fahrenheit", "wind_speed_unit": "mph", "precipitation_unit": "inch"}
-ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
+SERVICE_URL = "https://historical-forecast-api.open-meteo.com/v1/forecast"
 
 ANSWER_SCHEMA = (
     "response_id bigint, lat_bucket double, lon_bucket double, date date, fetched_at timestamp, "
@@ -33,7 +33,7 @@ ANSWER_SCHEMA = (
 
 
 def http_transport(timeout_s: float = 30.0) -> Callable[[dict], dict]:
-    """A transport calling the public archive API; returns the ``hourly`` object of the answer."""
+    """A transport calling the public archive of forecasts; returns the ``hourly`` object of the answer."""
 
     def call(request: dict) -> dict:
         import json
@@ -45,7 +45,7 @@ def http_transport(timeout_s: float = 30.0) -> Callable[[dict], dict]:
             "latitude": request["lat_bucket"], "longitude": request["lon_bucket"], "start_date": day,
             "end_date": day, "hourly": ",".join(HOURLY_VARIABLES), "timezone": "UTC", **UNITS,
         }
-        url = f"{ARCHIVE_URL}?{urllib.parse.urlencode(query)}"
+        url = f"{SERVICE_URL}?{urllib.parse.urlencode(query)}"
         with urllib.request.urlopen(url, timeout=timeout_s) as resp:
             if resp.status != 200:
                 raise OSError(f"weather service answered HTTP {resp.status}")

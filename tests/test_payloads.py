@@ -58,7 +58,7 @@ def test_landing_keeps_every_payload_once(spark, odd):
 def test_edge_bodies(spark):
     # Bodies made up for the test: each targets one rule.
     base = {"id": "a", "track_id": "1", "track_name": "t", "artist_name": "x", "album_name": "",
-            "duration_ms": 0, "played_at": "2026-03-21T14:32:11Z", "latitude": 90, "longitude": -180}
+            "duration_ms": 0, "played_at": "2025-12-05T08:15:40Z", "latitude": 90, "longitude": -180}
     import json
 
     cases = {
@@ -93,7 +93,7 @@ def test_bodies_at_the_edge_of_the_rules(spark):
                   "played_at": "2025-10-15T10:00:00Z", **changed}
         return json.dumps(fields)
 
-    cases = [(body(), []), (body() + " tail", ["not_object"]), (body() + body(), ["not_object"]), (body() + "] [{}", ["not_object"]),
+    cases = [(body(), []), (body() + " tail", ["not_object"]), (body() + body(), ["not_object"]), (body() + "] [{}", ["not_object"]), (body() + ',"end"', ["not_object"]),
              ('{"id": "first", ' + body()[1:], []), (body(duration_ms="1000\n"), ["type:duration_ms"]),
              (body(played_at="2025-10-15T10:00:00+05"), []), (body(release_date="2001\n"), ["type:release_date"]),
              (body(release_date="2001-07-09T00:00:00"), []), (body(release_date="2001-07-09T00:00:01"), ["type:release_date"])]
@@ -101,3 +101,12 @@ def test_bodies_at_the_edge_of_the_rules(spark):
     table = spark.createDataFrame(rows, "payload_id long, route string, received_at timestamp, body string")
     found = {r.payload_id: r.errors for r in payloads.validate_play_payloads(table).collect()}
     assert found == {k: errors for k, (_, errors) in enumerate(cases)}
+
+
+def test_release_dates_show_their_json_text(spark):
+    # Made-up bodies: numbers keep the zeros they were posted with.
+    values = {"2001.0": (None, False), "2001": ("2001-01-01", True), "true": (None, False), "null": (None, True), "2001.5": (None, False)}
+    rows = [(k, "ios", None, f'{{"release_date": {value}}}') for k, value in enumerate(values)]
+    table = spark.createDataFrame(rows, "payload_id long, route string, received_at timestamp, body string")
+    found = {r.payload_id: (r.raw, r.release_date and str(r.release_date), r.valid) for r in payloads.normalize_release_dates(table).collect()}
+    assert found == {k: (None if value == "null" else value, *rest) for k, (value, rest) in enumerate(values.items())}
