@@ -3,11 +3,13 @@
 A term discloses an identifier as far as knowing the term tells that the
 identifier is near: their pointwise mutual information over the whole corpus,
 as a share of the identifier's own information. Terms above a first threshold
-are generalised (replaced by their kind), above a second removed. A term counts
-only if it stands near the identifier in several different contexts, so copies
-of one text do not make all of its words suspicious. A disclosing term gives a
-person away wherever it stands, so it is replaced in all texts, also far from
-the identifier and in texts without one.
+are generalised (replaced by their kind), above a second removed.
+
+An ordinary word may stand near an identifier by chance. A term therefore counts
+only if at least half of all its occurrences are near that identifier, in several
+different texts; near copies are one text. What points to a person like that gives
+them away wherever it stands, so it is replaced in all texts, also far from the
+identifier and in texts without one.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.text import LETTERS, hashed_words
+from earshot.llm.text import LETTERS, hashed_words, ngram_hashes
 from earshot.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -77,16 +79,22 @@ def _outside(spans: list[tuple[str, int, int]]) -> Callable[[re.Match], bool]:
     return lambda m: reach[bisect_left(starts, m.end())] <= m.start()
 
 
-def _contexts(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str]]:
-    """Words near each identifier: the identifier, its context and the word."""
+def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str]]:
+    """Words near each identifier: the identifier and the word."""
     outside = _outside(spans)
     for _, start, end in spans:
         before = list(_WORD.finditer(text, max(0, start - NEAR_CHARACTERS), start))[-NEAR_WORDS:]
         after = list(_WORD.finditer(text, end, end + NEAR_CHARACTERS))[:NEAR_WORDS]
-        words = [m[0] for m in before + after if len(m[0]) > 2 and outside(m)]
-        context = " ".join(words)
-        for word in words:
-            yield text[start:end].lower(), context, word
+        for word in before + after:
+            if outside(word):
+                yield text[start:end].lower(), word[0]
+
+
+def _likeness_key(text: str) -> int:
+    """A number that most near copies of a text share: the smallest hash of its word triples."""
+    words, owner = hashed_words([text])
+    triples, _ = ngram_hashes(words, owner, min(3, len(words)))
+    return int(triples.min().view(np.int64))
 
 
 def _key(*parts: str) -> int:
@@ -136,7 +144,7 @@ def _occurrences(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
     return texts.where(F.lit(len(wanted) > 0)).mapInPandas(search, "key long, term long, start int, end int")
 
 
-def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9, contexts: int = 3,
+def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9, contexts: int = 3, certainty: float = 0.5,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Personal data of every text.
 
@@ -144,8 +152,9 @@ def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9
     text), ``base``, the direct identifiers, and ``terms``, the disclosing
     terms wherever they stand, both arrays of (kind, start, end) in code points, end exclusive.
     Terms have the kind ``general`` or ``removed``. ``generalise`` and
-    ``remove`` are shares of an identifier's information, ``contexts`` the
-    different contexts a term must share with it. NULL texts count as empty;
+    ``remove`` are shares of an identifier's information, ``certainty`` the share
+    of a term's occurrences that must be near it, and ``contexts`` the different
+    texts in which they must be; no text and its copies may hold most of them. NULL texts count as empty;
     rows with NULL ids are treated like others.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
@@ -157,23 +166,25 @@ def personal_spans(docs: DataFrame, generalise: float = 0.6, remove: float = 0.9
             base, near = [], []
             for text in batch:
                 spans = identifiers(text)
-                found = list(_contexts(text, spans))
-                terms = hashed_words([w for _, _, w in found], LETTERS)[0].view(np.int64) if found else []
+                found = list(_neighbours(text, spans))
+                terms = hashed_words([w for _, w in found], LETTERS)[0].view(np.int64) if found else []
+                context = _likeness_key(text) if found else 0
                 base.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                near.append([{"entity": _key(e), "context": _key(c), "term": int(t)}
-                             for (e, c, _), t in zip(found, terms, strict=True)])
+                near.append([{"entity": _key(e), "context": context, "term": int(t)} for (e, _), t in zip(found, terms, strict=True)])
             yield pd.DataFrame({"base": base, "near": near})
 
     searched = materialize(texts.select("doc", F.xxhash64("doc", "text").alias("key"), search("text").alias("found"))
                            .select("doc", "key", "found.base", "found.near"), "identifiers")
-    distinct = searched.select(F.explode("near").alias("n")).select("n.*").distinct()
-    together = materialize(distinct.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= contexts), "together")
+    near = materialize(searched.select(F.explode("near").alias("n")).groupBy("n.entity", "n.term", "n.context").agg(
+        F.count("*").alias("times")), "neighbours")
+    together = near.groupBy("entity", "term").agg(F.count("*").alias("both"), F.sum("times").alias("near"), F.max("times").alias("most"))
+    together = materialize(together.where((F.col("both") >= contexts) & (2 * F.col("most") <= F.col("near"))), "together")
     counts = materialize(_term_counts(texts, _slots(together)), "terms")
     total = counts.where("term = 0").agg(F.sum("number")).first()[0] or 1
-    entities = distinct.groupBy("entity").agg(F.count_distinct("context").alias("mentions"))
+    entities = near.groupBy("entity").agg(F.count_distinct("context").alias("mentions"))
     information = F.log2(F.lit(float(max(2, total))) / F.col("mentions"))
     shared = F.log2(F.col("both") * float(total) / (F.greatest("number", "both") * F.col("mentions")))
-    disclosing = together.join(counts, "term").join(entities, "entity").select(
+    disclosing = together.join(counts, "term").where(F.col("near") >= certainty * F.col("number")).join(entities, "entity").select(
         "term", (shared / information).alias("share")).where(F.col("share") >= generalise)
     disclosing = materialize(disclosing.groupBy("term").agg(F.max("share").alias("share")), "disclosing")
     places = _occurrences(texts.select(F.xxhash64("doc", "text").alias("key"), "text"), _slots(disclosing))

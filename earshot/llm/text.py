@@ -1,9 +1,10 @@
 """Hashed words of many texts at once, for operators that count or compare words inside Spark tasks.
 
-Texts are joined, split at word borders into pieces of about a megabyte, and
-hashed with array operations: a 64-bit prefix hash gives the hash of any span
-of a piece (word, affix, character n-gram) in constant time. Nothing is cut:
-a piece grows until its last word is whole.
+Texts are joined to pieces of about a megabyte and hashed with array operations:
+a 64-bit prefix hash gives the hash of any span of a piece (word, affix,
+character n-gram) in constant time. A piece holds whole texts. Only a text longer
+than a piece is divided, between words and counted from its own start, so what is
+found in a text never depends on the texts beside it.
 """
 
 from __future__ import annotations
@@ -70,12 +71,17 @@ def pieces(texts: Iterable[str | None], is_word: np.ndarray = NOT_SPACE) -> Iter
     lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) + 1
     text_starts = np.concatenate([[0], np.cumsum(lengths)])[: len(encoded)]
     data = np.frombuffer(b"\n".join(encoded), dtype=np.uint8)
+    text_ends = np.minimum(text_starts + lengths, len(data))
     start = 0
     while start < len(data):
-        end = min(len(data), start + PIECE_BYTES)
-        while end < len(data) and is_word[data[end]]:
-            gap = np.flatnonzero(~is_word[data[end : end + 65536]])
-            end = end + int(gap[0]) if len(gap) else min(len(data), end + 65536)
+        whole = np.searchsorted(text_ends, start + PIECE_BYTES, side="right")
+        end = int(text_ends[whole - 1]) if whole else 0
+        if end <= start:
+            # The text that starts here, or goes on here, is longer than a piece.
+            end, last = start + PIECE_BYTES, int(text_ends[whole])
+            while end < last and is_word[data[end]]:
+                gap = np.flatnonzero(~is_word[data[end : end + 65536]])
+                end = end + int(gap[0]) if len(gap) else min(last, end + 65536)
         yield Piece(data[start:end], is_word, start, text_starts)
         start = end
 

@@ -162,7 +162,7 @@ def test_identifiers_are_the_leftmost_matches_of_their_patterns():
 @pytest.mark.parametrize("text", ["7" * 2_000_000, "a" * 2_000_000 + " @", "1.2." * 500_000, "a@b.co " * 20_000, " @b.co" * 300_000])
 def test_long_texts_take_time_in_proportion(text):
     start = time.monotonic()
-    list(personal_data._contexts(text, personal_data.identifiers(text)))
+    list(personal_data._neighbours(text, personal_data.identifiers(text)))
     assert time.monotonic() - start < 30
 
 
@@ -192,6 +192,50 @@ def test_disclosing_terms_are_replaced_in_all_texts(spark):
     assert all(result[k] == texts[k] for k in range(8, 60) if k != 20)
 
 
+def filler(pick, count):
+    """Made-up words, about the same number of times each."""
+    return " ".join(f"w{'abcdefghij'[pick.randrange(10)]}{'klmnopqrst'[pick.randrange(10)]}" for _ in range(count))
+
+
+def test_ordinary_words_near_an_address_stay(spark):
+    # Made-up personal data: a shared address follows an ordinary word, which clean texts use as well.
+    pick = random.Random(8)
+    texts = [f"{filler(pick, 40)} office desk@x.example.org {filler(pick, 9)}" for _ in range(30)]
+    texts += [f"{filler(pick, 20)} office {filler(pick, 20)}" for _ in range(199)]
+    result = {r.doc_id: r.text for r in personal_data.sanitised(docs_frame(spark, texts)).collect()}
+    assert all(result[k] == texts[k] for k in range(30, len(texts)))
+    assert all("office [email]" in result[k] for k in range(30))
+
+
+def test_short_names_are_replaced_and_near_copies_count_once(spark):
+    # Made-up personal data: a name of two letters in different texts; and one notice in many near copies.
+    pick = random.Random(9)
+    texts = [f"{filler(pick, 40)} Li li@x.example.org {filler(pick, 9)}" for _ in range(6)]
+    notice = filler(pick, 60).split()
+    for _ in range(40):
+        changed = list(notice)
+        changed[pick.randrange(60)] = filler(pick, 1)
+        texts.append(" ".join(changed) + " questions answered hotline@x.example.org")
+    texts += [filler(pick, 60) for _ in range(40)]
+    result = {r.doc_id: r.text for r in personal_data.sanitised(docs_frame(spark, texts)).collect()}
+    assert not any(" Li " in result[k] for k in range(6))
+    assert all(result[k].endswith(" questions answered [email]") for k in range(6, 46))
+    assert all(result[k] == texts[k] for k in range(46, len(texts)))
+
+
+@pytest.mark.parametrize("size", [50, 300_000])
+def test_scores_do_not_depend_on_the_texts_beside(size):
+    # Made-up words in two made-up languages.
+    pick = random.Random(10)
+    text = " ".join(pick.choice(["le chat noir", "the black cat", "und der hund"]) for _ in range(size))
+    alone = pd.Series([text])
+    beside = pd.Series(["long " * 209_000, text, "other words"])
+    slots, owner = toxicity.slots(beside)
+    assert sorted(slots[owner == 1]) == sorted(toxicity.slots(alone)[0])
+    model = language.LanguageModel(pd.DataFrame({"text": ["le chat noir " * 200, "the black cat " * 200], "label": ["a", "b"]}))
+    assert model.shares(beside)[1] == pytest.approx(model.shares(alone)[0], rel=1e-5)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     pages = [(1, "http://b.example.org/x", long), (2, "http://a.example.org/", long), (3, None, None), (4, "http://a.example.org/", "tiny"),
