@@ -38,10 +38,15 @@ def rounded_mean(name: str, decimals: int = 1) -> Column:
     were summed in. NULL when there is no value.
     """
     v = f"CAST(`{name}` AS DECIMAL(24,6))"
+    return rounded_ratio(f"sum({v})", f"count({v})", decimals)
+
+
+def rounded_ratio(total: str, count: str, decimals: int = 1) -> Column:
+    """The mean for a decimal ``total`` and a ``count``, both SQL expressions, rounded as in ``rounded_mean``."""
     scale = 10**decimals
     return F.expr(
-        f"CASE WHEN count({v}) = 0 THEN CAST(NULL AS DOUBLE) "
-        f"ELSE signum(sum({v})) * CAST((abs(sum({v})) * {2 * scale} + count({v})) div (2 * count({v})) AS DOUBLE)"
+        f"CASE WHEN coalesce({count}, 0) = 0 THEN CAST(NULL AS DOUBLE) "
+        f"ELSE signum({total}) * CAST((abs({total}) * {2 * scale} + {count}) div (2 * {count}) AS DOUBLE)"
         f" / CAST({scale} AS DOUBLE) + CAST(0 AS DOUBLE) END"
     )
 

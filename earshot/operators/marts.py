@@ -7,25 +7,27 @@ stage as one small partial row per task rather than as its raw plays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.measures import minutes_listened, rounded_mean, temperature_bucket
+from earshot.functions.measures import minutes_from_ms_sum, minutes_listened, rounded_mean, rounded_ratio, temperature_bucket
 
 
-def top_value_by_group(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def top_value_by_group(df: DataFrame, keys: list[str], value: str, out: str, rows: Column | None = None) -> DataFrame:
     """Per group, the value with the most rows; ties to the smallest, NULL first.
 
     Counts (group, value) pairs first, which Spark pre-aggregates per task,
     then keeps the best pair per group with ``min_by``. Memory per group is
-    one row, however many distinct values the group holds.
+    one row, however many distinct values the group holds. ``rows`` is the
+    number of rows that each row stands for, by default one.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(*keys, value).agg(F.sum(F.lit(1) if rows is None else rows).alias("_n"))
     order = F.struct((-F.col("_n")).alias("_neg"), F.col(value).isNotNull().alias("_filled"), F.col(value).alias("_v"))
     return counts.groupBy(*keys).agg(F.min_by(F.col(value), order).alias(out))
 
 
-def with_top_values(figures: DataFrame, df: DataFrame, keys: list[str], tops: list[tuple[str, str]]) -> DataFrame:
+def with_top_values(figures: DataFrame, df: DataFrame, keys: list[str], tops: list[tuple[str, str]],
+                    rows: Column | None = None) -> DataFrame:
     """Join per-group figures with the most common value of each (value, output name) pair.
 
     Keys are matched NULL-safely, so a NULL key (a cell without longitude)
@@ -33,7 +35,7 @@ def with_top_values(figures: DataFrame, df: DataFrame, keys: list[str], tops: li
     """
     out = figures
     for value, name in tops:
-        top = top_value_by_group(df, keys, value, name)
+        top = top_value_by_group(df, keys, value, name, rows)
         renamed = top.select(*[F.col(k).alias(f"_k_{k}") for k in keys], name)
         cond = None
         for k in keys:
@@ -72,6 +74,28 @@ LOCATION_MART_COLUMNS = [
 ]
 
 
+def artist_days(enriched: DataFrame) -> DataFrame:
+    """What each artist's plays of one day add to the artist mart, by track, weather and part of day.
+
+    A day's part can be replaced when its plays change, and ``plays_by_artist_from_days`` adds the parts up.
+    """
+    return enriched.groupBy("artist_name", "track_id", "weather_category", "time_of_day", "play_date").agg(
+        F.count("*").alias("plays"), F.sum("duration_ms").alias("duration_ms"),
+        F.sum(F.col("temperature_f").cast("decimal(24,6)")).alias("temperature_f"), F.count("temperature_f").alias("temperatures"),
+        F.min("played_at").alias("first_played"), F.max("played_at").alias("last_played"))
+
+
+def plays_by_artist_from_days(days: DataFrame) -> DataFrame:
+    """The artist mart from the parts that ``artist_days`` made."""
+    figures = days.groupBy("artist_name").agg(
+        F.sum("plays").alias("total_plays"), F.count_distinct("track_id").alias("unique_tracks"),
+        minutes_from_ms_sum(F.sum("duration_ms")).alias("total_minutes"),
+        rounded_ratio("sum(temperature_f)", "sum(temperatures)").alias("avg_temp_f"),
+        F.min("first_played").alias("first_played"), F.max("last_played").alias("last_played"))
+    tops = [("weather_category", "most_common_weather"), ("time_of_day", "most_common_time_of_day")]
+    return with_top_values(figures, days, ["artist_name"], tops, F.col("plays")).select(*ARTIST_MART_COLUMNS)
+
+
 def plays_by_weather(enriched: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per weather category, description, severity and 10-degree bucket: plays, minutes, artists."""
     return (

@@ -72,8 +72,11 @@ class Warehouse:
             ("log/finished_days", FINISHED_DAYS),
             ("bronze/answers", ANSWERS),
         ):
-            if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
+            self.ensure_table(name, schema)
+
+    def ensure_table(self, name: str, schema: T.StructType) -> None:
+        if not self.exists(name):
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         """Whether table ``name`` has been created (listing the folder, no job)."""

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 from earshot import schemas
 from earshot.operators import payloads, staging, weather
 from earshot.operators.staging import COPY_ORDER
-from earshot.session import use_utc
+from earshot.session import materialize, use_utc
 from earshot.sources import landing
+from earshot.sources.warehouse import Warehouse
 from earshot.streaming.common import (
     latest_per_key, prefer_rocksdb_state, read_changes, run_until_drained, start, stream_table, write_changes,
 )
@@ -188,7 +189,6 @@ ANSWER_TYPE = "struct<lat_bucket:double,lon_bucket:double,fetched_at:timestamp,r
 
 def _maintain_enriched(spark: SparkSession, out_root: str, codes: DataFrame, with_artist_mart: bool):
     from earshot.operators import enrich, marts
-    from earshot.sources.warehouse import Warehouse
 
     wh = Warehouse(spark, out_root)
     wh.ensure_tables()
@@ -208,12 +208,44 @@ def _maintain_enriched(spark: SparkSession, out_root: str, codes: DataFrame, wit
             enriched = enrich.enrich_plays(staging.stage_plays(merged), hours, codes)
             wh.replace_dates("silver/enriched", enriched, "play_date", dates)
             if with_artist_mart:
-                wh.publish_mart("plays_by_artist", marts.plays_by_artist(read_enriched(spark, out_root)))
+                changed = read_enriched(spark, out_root).where(F.col("play_date").isin(dates))
+                _update_artists(wh, marts.artist_days(changed), dates, batch_id)
         df.unpersist()
 
     return handle
 
 
+ARTIST_DAYS = ("artist_name string, track_id string, weather_category string, time_of_day string, plays long, duration_ms long, "
+               "temperature_f decimal(34,6), temperatures long, first_played timestamp, last_played timestamp, play_date date")
+ARTISTS = ("artist_name string, total_plays long, unique_tracks long, total_minutes double, avg_temp_f double, "
+           "most_common_weather string, most_common_time_of_day string, first_played timestamp, last_played timestamp")
+
+
+def _update_artists(wh: Warehouse, days: DataFrame, dates: list, batch_id: int) -> None:
+    """Replace the artists' parts of ``dates`` and write the mart rows of the artists whose parts changed.
+
+    Other artists' rows are not computed. The changed artists are noted before
+    any part is replaced, so a replayed batch still knows them.
+    """
+    from earshot.operators import marts
+
+    spark = wh.spark
+    names = T.StructType.fromDDL("artist_name string")
+    noted = read_changes(spark, wh.path("silver/changed_artists"), names).where(F.col("batch_id") == batch_id).select("artist_name")
+    wh.ensure_table("silver/artist_days", T.StructType.fromDDL(ARTIST_DAYS))
+    stored = wh.read("silver/artist_days", T.StructType.fromDDL(ARTIST_DAYS))
+    days = materialize(days.select(*stored.columns), "artist-days")
+    before = stored.where(F.col("play_date").isin(dates))
+    differing = before.exceptAll(days).unionByName(days.exceptAll(before)).select("artist_name").union(noted).distinct()
+    write_changes(materialize(differing, "changed-artists"), wh.path("silver/changed_artists"), batch_id)
+    wh.replace_dates("silver/artist_days", days, "play_date", dates)
+    changed = read_changes(spark, wh.path("silver/changed_artists"), names).where(F.col("batch_id") == batch_id).select("artist_name")
+    rows = marts.plays_by_artist_from_days(
+        wh.read("silver/artist_days", T.StructType.fromDDL(ARTIST_DAYS)).join(changed, "artist_name", "left_semi"))
+    # An artist without plays left gets a row without figures.
+    write_changes(changed.join(rows, "artist_name", "left"), wh.path("gold/artist_changes"), batch_id)
+
+
 def read_enriched(spark: SparkSession, out_root: str) -> DataFrame:
     from earshot.operators.enrich import ENRICHED_COLUMNS
 
@@ -255,9 +287,14 @@ def stream_enrich_plays(spark: SparkSession, plays_dir: str, responses_dir: str,
 
 def stream_plays_by_artist(spark: SparkSession, plays_dir: str, responses_dir: str, codes: DataFrame,
                            out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the artist mart current from the enriched stream, rebuilding it after each changed batch."""
+    """Keep the artist mart current from the enriched stream.
+
+    Each artist's plays are summed up by day. A micro-batch replaces the days it
+    touched and computes only the mart rows of artists whose days changed.
+    """
     use_utc(spark)
     stream = _plays_and_answers(spark, plays_dir, responses_dir, max_files_per_trigger)
     run_until_drained(start(stream, f"{out_root}/_checkpoint", _maintain_enriched(spark, out_root, codes, True),
                             output_mode="append"))
-    return spark.read.parquet(f"{out_root}/gold/plays_by_artist")
+    changes = read_changes(spark, f"{out_root}/gold/artist_changes", T.StructType.fromDDL(ARTISTS))
+    return latest_per_key(changes, ["artist_name"]).where("total_plays is not null")

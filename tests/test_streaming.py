@@ -154,3 +154,25 @@ def test_replayed_batch_leaves_no_second_copy(spark, sf0001, tmp_path):
     Warehouse(spark, root).merge_plays(moved.select("play.*"))
     handle(moved, 1)
     assert [str(r.play_date) for r in jobs.read_enriched(spark, root).collect()] == ["2026-01-02"]
+
+
+def test_artist_mart_updates_only_the_artists_of_a_batch(spark, tmp_path):
+    # Made-up plays: a second delivery moves one play to another artist and leaves the third alone.
+    def play(number, artist, hour, arrived):
+        return (number, f"track {hour}", "n", artist, None, 90_000, dt.datetime(2025, 10, 1, hour), None, None, None, "ios",
+                dt.datetime(2025, 10, 2, arrived))
+
+    t, plays, answers, out = DECLARED, str(tmp_path / "plays"), str(tmp_path / "answers"), str(tmp_path / "out")
+    codes = spark.createDataFrame([], t["weather_codes"])
+    spark.createDataFrame([], t["weather_responses"]).write.parquet(answers)
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, t["plays"]).coalesce(1).write.mode("append").parquet(plays)
+        mart = jobs.stream_plays_by_artist(spark, plays, answers, codes, out)
+        return {r.artist_name: (r.total_plays, r.unique_tracks, r.total_minutes) for r in mart.collect()}
+
+    assert deliver(play("1", "a", 9, 1), play("2", "b", 9, 1), play("3", "c", 9, 1)) == {n: (1, 1, 1.5) for n in "abc"}
+    assert deliver(play("1", "b", 8, 2)) == {"b": (2, 2, 3.0), "c": (1, 1, 1.5)}
+    changes = spark.read.parquet(f"{out}/gold/artist_changes")
+    last = changes.agg(F.max("batch_id")).first()[0]
+    assert {r.artist_name for r in changes.where(F.col("batch_id") == last).collect()} == {"a", "b"}
