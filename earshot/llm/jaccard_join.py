@@ -309,9 +309,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         "rank": F.expr("row_number() over (partition by doc order by length, hash)"),
         "common": F.expr("count(*) over (partition by doc)")})
     short = materialize(ranked.where(F.col("rank") <= _missable("n", percent) + 1 - (F.col("n") - F.col("common")))
-                        .select("hash", "doc", "n"), "short-lists")
+                        .select("hash", "doc", (F.col("n") - F.col("common")).alias("private")), "short-lists")
 
-    leaders = short.groupBy("hash").agg(F.min("doc").alias("a"))
+    # Of a group of near copies the least edited one has the fewest shingles for itself, and links to most others.
+    leaders = short.groupBy("hash").agg(F.min(F.struct("private", "doc"))["doc"].alias("a"))
     near_leader = short.join(leaders, "hash").where("doc <> a").select("a", F.col("doc").alias("b")).distinct()
     first = materialize(_verified(_plausible(near_leader, sets, percent), sets, percent), "links")
 
