@@ -25,6 +25,10 @@ from earshot.sources.warehouse import Warehouse, row_counts_json, run_log_row
 QUALITY_STEP = "quality_checks"
 
 
+class DataChecksFailed(RuntimeError):
+    """Some data check failed; the message names each with its number of failures."""
+
+
 def landed_day(spark: SparkSession, landing_root: str, day: dt.date) -> DataFrame:
     """Landed plays of one arrival day; the partition filter prunes every other day."""
     rows = landing.read_landed(spark, landing_root).where(F.col("arrival_date") == F.lit(day))
@@ -99,11 +103,13 @@ def outcome_row(spark: SparkSession, published: dict[str, DataFrame], checks: Da
 def daily_listening_refresh(spark: SparkSession, landing_root: str, responses: DataFrame | None, codes: DataFrame,
                             warehouse_root: str, day: dt.date, dag_id: str, run_id: str,
                             snapshot_root: str | None = None,
-                            transport: Callable[[dict], dict] | None = None) -> DataFrame:
+                            transport: Callable[[dict], dict] | None = None, stop_on_failure: bool = False) -> DataFrame:
     """Run the daily refresh for arrival day ``day`` and return its run-log row.
 
     The weather comes from ``responses``, answers already at hand. Without them
-    it is requested from the weather service, or through ``transport``.
+    it is requested from the weather service, or through ``transport``. With
+    ``stop_on_failure`` a failed data check raises ``DataChecksFailed``, after
+    its outcome is in the run log.
 
     A day without plays changes no table and returns a success row with
     the marts' current counts.
@@ -113,7 +119,7 @@ def daily_listening_refresh(spark: SparkSession, landing_root: str, responses: D
     wh.ensure_tables()
     rows = landed_day(spark, landing_root, day)
     if rows.isEmpty():
-        published = {name: wh.spark.read.parquet(wh.path(f"gold/{name}")) if _exists(wh, f"gold/{name}")
+        published = {name: wh.spark.read.parquet(wh.path(f"gold/{name}")) if wh.exists(f"gold/{name}")
                      else wh.spark.createDataFrame([], "x int") for name in reports.MART_NAMES}
         return run_log_row(spark, dag_id, run_id, "success", None, row_counts_json(mart_counts(published)))
     wh.replace_plays_days(rows.withColumn("arrival_date", F.lit(day)))
@@ -125,17 +131,12 @@ def daily_listening_refresh(spark: SparkSession, landing_root: str, responses: D
     row = outcome_row(spark, published, checks, dag_id, run_id)
     row = spark.createDataFrame(row.collect(), row.schema)
     wh.append_run_log(row)
+    if stop_on_failure and row.first().status == "failure":
+        failed = [f"{c.model}.{c.column_name} {c.check}: {c.failures}" for c in checks.where(~F.col("passed")).collect()]
+        raise DataChecksFailed("; ".join(failed))
     return row
 
 
-def _exists(wh: Warehouse, name: str) -> bool:
-    try:
-        wh.spark.read.parquet(wh.path(name)).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def arrival_day_report(landed: DataFrame, responses: DataFrame) -> DataFrame:
     """Per arrival day: plays loaded, cell-days first needed that day, and how many have a stored answer."""
     loaded = landed.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("plays_loaded"))
@@ -277,7 +278,7 @@ def dashboard_refresh(spark: SparkSession, warehouse_root: str, codes: DataFrame
     use_utc(spark)
     wh = Warehouse(spark, warehouse_root)
     gold = {name: spark.read.parquet(wh.path(f"gold/{name}")) for name in reports.MART_NAMES}
-    if _exists(wh, "silver/enriched_plays"):
+    if wh.exists("silver/enriched_plays"):
         enriched = spark.read.parquet(wh.path("silver/enriched_plays"))
     else:
         staged = staging.stage_plays(staging.dedup_plays(wh.bronze_plays().drop("arrival_date")))
