@@ -663,3 +663,106 @@ SELECT month_start, count(*) AS plays,
 FROM dated d GROUP BY month_start
 """
 BY_QUERY["monthly_recap"] = MONTHLY_RECAP_SQL
+
+
+def _agreed(column: str) -> str:
+    return f"""
+{column}_votes AS (
+  SELECT track_id, {column} FROM (
+    SELECT track_id, {column}, row_number() OVER (PARTITION BY track_id ORDER BY count(*) DESC, {column}) AS place
+    FROM deduped WHERE {column} IS NOT NULL GROUP BY track_id, {column})
+  WHERE place = 1)"""
+
+
+_DESCRIPTION = ["track_name", "artist_name", "album_name", "duration_ms", "release_date"]
+TRACK_CATALOG_SQL = ("WITH " + DEDUPED_CTE + "," + ",".join(map(_agreed, _DESCRIPTION)) + f"""
+SELECT t.track_id, {', '.join(_DESCRIPTION)}, t.plays
+FROM (SELECT track_id, count(*) AS plays FROM deduped GROUP BY track_id) t
+""" + "\n".join(f"LEFT JOIN {c}_votes ON {c}_votes.track_id IS NOT DISTINCT FROM t.track_id" for c in _DESCRIPTION))
+
+LISTENING_AREAS_SQL = "WITH RECURSIVE " + STAGED_CTE + """,
+located AS (SELECT * FROM staged WHERE lat_bucket IS NOT NULL AND lon_bucket IS NOT NULL),
+cells AS (SELECT DISTINCT lat_bucket, lon_bucket, CAST(round(lat_bucket * 10) AS INT) AS r, CAST(round(lon_bucket * 10) AS INT) AS c FROM located),
+touching AS (
+  SELECT a.lat_bucket AS lat, a.lon_bucket AS lon, b.lat_bucket AS lat2, b.lon_bucket AS lon2
+  FROM cells a JOIN cells b ON b.r BETWEEN a.r - 1 AND a.r + 1 AND (abs(a.c - b.c) <= 1 OR abs(a.c - b.c) >= 3599)),
+reached(lat, lon, lat2, lon2) AS (
+  SELECT * FROM touching
+  UNION
+  SELECT x.lat, x.lon, t.lat2, t.lon2 FROM reached x JOIN touching t ON x.lat2 = t.lat AND x.lon2 = t.lon),
+areas AS (SELECT lat, lon, min({'a': lat2, 'b': lon2}) AS area FROM reached GROUP BY lat, lon),
+placed AS (SELECT l.*, area FROM located l JOIN areas ON lat = lat_bucket AND lon = lon_bucket),
+""" + _top("placed", ["area"], "artist_name", "top_artist").strip() + f"""
+SELECT p.area.a AS area_lat, p.area.b AS area_lon, count(DISTINCT (lat_bucket, lon_bucket)) AS cells, count(*) AS plays,
+       {_minutes('sum(duration_ms)')} AS minutes_listened, count(DISTINCT artist_name) AS unique_artists,
+       any_value(t.top_artist) AS top_artist
+FROM placed p JOIN top_artist t ON p.area = t.area GROUP BY p.area"""
+
+LISTENING_TRIPS_SQL = "WITH " + RUNS_CTE + f""",
+plays AS (SELECT listener_id, make_timestamp(commit_us) AS committed_at, artist_name FROM runs WHERE commit_us IS NOT NULL),
+fixes AS (
+  SELECT listener_id, fixed_at, {_grid('latitude')} AS lat, {_grid('longitude')} AS lon
+  FROM location_fixes WHERE accuracy_m < 500
+  QUALIFY row_number() OVER (PARTITION BY listener_id, fixed_at ORDER BY accuracy_m, latitude, longitude) = 1),
+homes AS (
+  SELECT listener_id, lat AS home_lat, lon AS home_lon FROM fixes GROUP BY listener_id, lat, lon
+  QUALIFY row_number() OVER (PARTITION BY listener_id ORDER BY count(*) DESC, lat, lon) = 1),
+placed AS (
+  SELECT *, abs(round(lat * 10) - round(home_lat * 10)) > 1 OR abs(round(lon * 10) - round(home_lon * 10)) > 1 AS away
+  FROM fixes JOIN homes USING (listener_id)),
+counted AS (
+  SELECT *, sum(CASE WHEN away THEN 0 ELSE 1 END) OVER (PARTITION BY listener_id ORDER BY fixed_at) AS trip FROM placed),
+trips AS (
+  SELECT listener_id, trip, min(fixed_at) AS trip_start, home_lat, home_lon, count(DISTINCT (lat, lon)) AS cells
+  FROM counted WHERE away GROUP BY ALL),
+ended AS (
+  SELECT t.*, n.fixed_at AS trip_end FROM trips t
+  LEFT JOIN counted n ON n.listener_id = t.listener_id AND NOT n.away AND n.trip = t.trip + 1),
+played AS (
+  SELECT e.listener_id, e.trip_start, artist_name FROM ended e JOIN plays p
+  ON p.listener_id = e.listener_id AND committed_at >= trip_start AND (trip_end IS NULL OR committed_at < trip_end)),
+tops AS (
+  SELECT listener_id, trip_start, artist_name FROM played WHERE artist_name IS NOT NULL GROUP BY listener_id, trip_start, artist_name
+  QUALIFY row_number() OVER (PARTITION BY listener_id, trip_start ORDER BY count(*) DESC, artist_name) = 1)
+SELECT e.listener_id, e.trip_start, e.trip_end, home_lat, home_lon, cells,
+       (SELECT count(*) FROM played p WHERE p.listener_id = e.listener_id AND p.trip_start = e.trip_start) AS plays,
+       t.artist_name AS top_artist
+FROM ended e LEFT JOIN tops t ON t.listener_id = e.listener_id AND t.trip_start = e.trip_start"""
+
+FILL_WEATHER_GAPS_SQL = "WITH " + ENRICHED_CTE + """,
+places AS (SELECT DISTINCT lat_bucket, lon_bucket FROM enriched WHERE lat_bucket IS NOT NULL AND lon_bucket IS NOT NULL),
+sources AS (SELECT DISTINCT lat_bucket AS from_lat, lon_bucket AS from_lon FROM stored),
+distances AS (
+  SELECT *, round(2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(from_lat - lat_bucket) / 2), 2)
+         + cos(radians(lat_bucket)) * cos(radians(from_lat)) * pow(sin(radians(from_lon - lon_bucket) / 2), 2)))), 1) AS distance_km
+  FROM places, sources),
+found AS (
+  SELECT e.id, s.temperature_f, s.weather_code, from_lat, from_lon, distance_km
+  FROM enriched e JOIN distances d ON e.lat_bucket = d.lat_bucket AND e.lon_bucket = d.lon_bucket
+  JOIN stored s ON s.lat_bucket = from_lat AND s.lon_bucket = from_lon AND s.date = e.play_date AND s.hour = e.hour AND s.temperature_f IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY e.lat_bucket <> from_lat OR e.lon_bucket <> from_lon, distance_km, from_lat, from_lon) = 1)
+SELECT e.id, f.temperature_f, f.weather_code, c.category AS weather_category, from_lat, from_lon, distance_km
+FROM enriched e LEFT JOIN found f ON e.id = f.id LEFT JOIN weather_codes c ON c.weather_code = f.weather_code
+WHERE e.lat_bucket IS NOT NULL AND e.lon_bucket IS NOT NULL"""
+
+RESTATE_REVISED_WEATHER_SQL = "WITH " + ENRICHED_CTE + """,
+latest AS (
+  SELECT * FROM weather_responses WHERE hourly IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lat_bucket, lon_bucket, date ORDER BY fetched_at DESC, response_id DESC) = 1),
+revised AS (""" + EXPLODE_SELECT.format(source="latest") + """)
+SELECT e.id, e.play_date, e.hour, e.temperature_f AS old_temperature_f, r.temperature_f AS new_temperature_f,
+       e.weather_code AS old_weather_code, r.weather_code AS new_weather_code,
+       e.weather_category AS old_weather_category, c.category AS new_weather_category
+FROM enriched e
+LEFT JOIN revised r ON e.lat_bucket = r.lat_bucket AND e.lon_bucket = r.lon_bucket AND e.play_date = r.date AND e.hour = r.hour
+LEFT JOIN weather_codes c ON c.weather_code = r.weather_code
+WHERE (e.temperature_f, e.apparent_temp_f, e.precipitation_in, e.wind_speed_mph, e.weather_code)
+      IS DISTINCT FROM (r.temperature_f, r.apparent_temp_f, r.precipitation_in, r.wind_speed_mph, r.weather_code)"""
+
+BY_QUERY.update({
+    "track_catalog": TRACK_CATALOG_SQL,
+    "listening_areas": LISTENING_AREAS_SQL,
+    "listening_trips": LISTENING_TRIPS_SQL,
+    "fill_weather_gaps": FILL_WEATHER_GAPS_SQL,
+    "restate_revised_weather": RESTATE_REVISED_WEATHER_SQL,
+})

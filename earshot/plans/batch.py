@@ -390,3 +390,44 @@ def rebuild_from_payloads(spark: SparkSession, folder: str, root: str | None = N
     t = Tables(spark, folder)
     return rebuild.rebuild_from_payloads(spark, t.play_payloads(), t.weather_responses(), t.weather_codes(),
                                          root or fresh_dir(spark, "rebuilt"))
+
+
+def track_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One agreed description per track, published as ``track_catalog``."""
+    from earshot.operators import catalog
+
+    return publish_table(catalog.track_catalog(Layers(spark, folder).deduped), "track_catalog")
+
+
+def listening_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Listening summed up by area, an area being grid cells with plays that touch each other."""
+    from earshot.operators import areas
+
+    return areas.listening_areas(Layers(spark, folder).staged)
+
+
+def listening_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's trips away from home with the plays on them."""
+    from earshot.operators import playback, trips
+
+    use_utc(spark)
+    t = Tables(spark, folder)
+    return trips.listening_trips(playback.qualified_plays(t.player_observations()), playback.filter_accurate_fixes(t.location_fixes()))
+
+
+def fill_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Located plays with the weather of the nearest cell that has it."""
+    from earshot.operators import weather_gaps
+
+    layers = Layers(spark, folder)
+    return weather_gaps.fill_weather_gaps(layers.enriched, layers.bronze_weather, layers.tables.weather_codes())
+
+
+def restate_revised_weather(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Plays whose weather changed when cells were answered again; stored weather, plays and marts are brought in line."""
+    from earshot.plans import revised_weather
+    from earshot.session import fresh_dir
+
+    layers = Layers(spark, folder)
+    return revised_weather.restate_revised_weather(spark, layers.staged, layers.tables.weather_responses(), layers.tables.weather_codes(),
+                                                   root or fresh_dir(spark, "revised"))
