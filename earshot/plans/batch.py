@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import StorageLevel
 
-from earshot.operators import diagnostics, marts, reports, staging, weather
+from earshot.operators import diagnostics, enrich, marts, reports, staging, weather
 from earshot.plans.layers import Layers
 from earshot.plans.publish import publish_table, publish_view, with_snapshot
 from earshot.session import use_utc
@@ -116,7 +116,8 @@ def weather_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_center(spark: SparkSession, folder: str) -> DataFrame:
     """Unweighted center of the cells with plays."""
-    return reports.location_center(Layers(spark, folder).location_mart)
+    cells = Layers(spark, folder).staged.where("lat_bucket is not null").select("lat_bucket", "lon_bucket").distinct()
+    return reports.location_center(cells)
 
 
 def plays_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +132,8 @@ def plays_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_artists(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     """The n most played artists."""
-    return reports.top_artists(Layers(spark, folder).artist_mart, n)
+    plays = Layers(spark, folder).deduped.groupBy("artist_name").agg(F.count("*").alias("total_plays"))
+    return reports.top_artists(plays, n)
 
 
 def albums_by_first_play(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +143,9 @@ def albums_by_first_play(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_plays(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The n latest plays with a New York time label."""
-    return reports.recent_plays(Layers(spark, folder).enriched, n)
+    layers = Layers(spark, folder)
+    latest = layers.staged.orderBy(F.desc("played_at"), "id").limit(n)
+    return reports.recent_plays(enrich.enrich_plays(latest, layers.bronze_weather, layers.tables.weather_codes()), n)
 
 
 def play_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,13 +154,13 @@ def play_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of each of the four marts."""
+    """Row count of each of the four marts: the number of their keys."""
     layers = Layers(spark, folder)
     return reports.mart_row_counts({
-        "plays_by_artist": layers.artist_mart,
-        "plays_by_weather": marts.plays_by_weather(layers.enriched_table),
-        "plays_by_location": layers.location_mart,
-        "album_rotation": marts.album_rotation(layers.enriched_table),
+        "plays_by_artist": layers.deduped.select("artist_name").distinct(),
+        "plays_by_weather": layers.weather_mart,
+        "plays_by_location": layers.staged.where("lat_bucket is not null").select("lat_bucket", "lon_bucket").distinct(),
+        "album_rotation": layers.deduped.where("release_date is not null").select("artist_name", "album_name", "release_date").distinct(),
     })
 
 
