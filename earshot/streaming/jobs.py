@@ -8,7 +8,7 @@ again with the same output folder and it resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,66 +114,56 @@ def stream_weather_ingest(spark: SparkSession, responses_dir: str, out_root: str
 
 
 HOURLY_DELTA = "hour_start timestamp, d_plays long, d_ms long, d_ms_count long"
-KEPT_STATE = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PLAYS.fields if f.name != "id")
-
-
-def _hourly_deltas_fn(order: list[str], columns: list[str]):
-    """The per-id state function, built as a closure so Python workers need no package import."""
-    kept_columns = [c for c in columns if c != "id"]
-
-    def order_key(row: dict) -> tuple:
-        # Ascending with NULL first, field by field, as Spark orders structs.
-        return tuple((row[c] is not None, row[c]) for c in order)
-
-    def deltas(key, batches, state):
-        """Keep the earliest copy of one play id; when it changes, retract its old hour and add its new one."""
-        import pandas as pd
-
-        rows = []
-        for pdf in batches:
-            for r in pdf.to_dict("records"):
-                rows.append({k: (None if v is not None and not isinstance(v, str) and pd.isna(v) else v)
-                             for k, v in r.items()})
-        old = dict(zip(kept_columns, state.get)) if state.exists else None
-        best = min(rows + ([old] if old else []), key=order_key)
-        if old is not None and order_key(best) == order_key(old):
-            return
-        out = []
-        if old is not None:
-            ms = old["duration_ms"]
-            out.append((pd.Timestamp(old["played_at"]).floor("h"), -1, -(ms or 0), -(0 if ms is None else 1)))
-        ms = best["duration_ms"]
-        out.append((pd.Timestamp(best["played_at"]).floor("h"), 1, ms or 0, 0 if ms is None else 1))
-        state.update(tuple(best[c] for c in kept_columns))
-        yield pd.DataFrame(out, columns=["hour_start", "d_plays", "d_ms", "d_ms_count"])
-
-    return deltas
+# What decides which copy of a play is kept and how long it lasted; values after these in the order change neither.
+HOURLY_COPY = COPY_ORDER[:COPY_ORDER.index("duration_ms") + 1]
+
+
+def _hourly_deltas(plays: DataFrame) -> DataFrame:
+    """What each micro-batch adds to the hours: an id whose kept copy changed leaves its old hour and enters its new one.
+
+    The state of an id is its copies with the time of the micro-batch that brought them. Those
+    of the current one tell what is new; a replayed micro-batch has the same time again.
+    """
+    copies = plays.select("id", F.struct(F.struct(*HOURLY_COPY).alias("copy"), F.current_timestamp().alias("came")).alias("seen"))
+    seen = copies.groupBy("id").agg(F.collect_set("seen").alias("seen")).withColumn("now", F.current_timestamp())
+    kept = seen.select(
+        F.array_min("seen.copy").alias("kept"),
+        F.array_min(F.filter("seen", lambda s: s.came != F.col("now")).getField("copy")).alias("before"))
+
+    def delta(copy: str, sign: int) -> Column:
+        length = F.col(f"{copy}.duration_ms")
+        return F.struct(
+            F.date_trunc("hour", F.col(f"{copy}.played_at")).alias("hour_start"), F.lit(sign).cast("long").alias("d_plays"),
+            (F.coalesce(length, F.lit(0)) * sign).cast("long").alias("d_ms"),
+            F.when(length.isNull(), 0).otherwise(sign).cast("long").alias("d_ms_count"))
+
+    changed = kept.where(~F.col("kept").eqNullSafe(F.col("before")))
+    left = F.when(F.col("before").isNotNull(), delta("before", -1))
+    return changed.select(F.inline(F.array_compact(F.array(left, delta("kept", 1)))))
 
 
 def stream_hourly_plays(spark: SparkSession, plays_dir: str, out_root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Plays and minutes per UTC hour over deduplicated plays, kept current as copies land.
 
-    State per play id holds its kept copy. When an earlier copy arrives,
+    State per play id holds its copies. When an earlier copy arrives,
     the id is retracted from its old hour and added to its new one, so each
     id counts once, in the hour of its kept copy. Each micro-batch stores
     its per-hour deltas; the table is their sum.
     """
     from earshot.functions.measures import minutes_from_ms_sum
-    from pyspark.sql.streaming.state import GroupStateTimeout
 
     use_utc(spark)
     prefer_rocksdb_state(spark)
     plays = stream_table(spark, plays_dir, "plays", max_files_per_trigger)
-    deltas = plays.groupBy("id").applyInPandasWithState(
-        _hourly_deltas_fn(COPY_ORDER, PLAY_COLUMNS), HOURLY_DELTA, KEPT_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = _hourly_deltas(plays)
     changes = f"{out_root}/changes"
 
     def handle(df: DataFrame, batch_id: int) -> None:
         per_hour = df.groupBy("hour_start").agg(*[F.sum(c).alias(c) for c in ("d_plays", "d_ms", "d_ms_count")])
         write_changes(per_hour, changes, batch_id)
 
-    run_until_drained(start(deltas, f"{out_root}/_checkpoint", handle, output_mode="append"))
+    run_until_drained(start(deltas, f"{out_root}/_checkpoint", handle))
     totals = read_changes(spark, changes, T.StructType.fromDDL(HOURLY_DELTA)).groupBy("hour_start").agg(
         F.sum("d_plays").alias("plays"), F.sum("d_ms").alias("_ms"), F.sum("d_ms_count").alias("_n"))
     return totals.where(F.col("plays") > 0).select(

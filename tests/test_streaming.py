@@ -176,3 +176,32 @@ def test_artist_mart_updates_only_the_artists_of_a_batch(spark, tmp_path):
     changes = spark.read.parquet(f"{out}/gold/artist_changes")
     last = changes.agg(F.max("batch_id")).first()[0]
     assert {r.artist_name for r in changes.where(F.col("batch_id") == last).collect()} == {"a", "b"}
+
+
+def test_an_earlier_copy_moves_a_play_to_its_hour(spark, tmp_path):
+    """Made-up copies of one play: an earlier one arrives last, after a redelivery that changes nothing."""
+    schema = DECLARED["plays"]
+
+    def copy(hour, arrived, length):
+        values = {"id": "p", "track_id": "t", "track_name": "n", "artist_name": "a", "duration_ms": length,
+                  "played_at": dt.datetime(2026, 1, 1, hour), "arrived_at": dt.datetime(2026, 1, 2, arrived)}
+        return tuple(values.get(name) for name in schema.names)
+
+    source = tmp_path / "source"
+    source.mkdir()
+    arrivals = [([copy(5, 1, 60_000), copy(6, 1, 1)], (5, 1, 1.0)), ([copy(5, 2, 1)], (5, 1, 1.0)), ([copy(3, 3, None)], (3, 1, None))]
+    for n, (rows, expected) in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"arrival-{n}"))
+        _feed([str(tmp_path / f"arrival-{n}")], source)
+        hours = jobs.stream_hourly_plays(spark, str(source), str(tmp_path / "out")).collect()
+        assert [(h.hour_start.hour, h.plays, h.minutes) for h in hours] == [expected]
+
+
+def test_hourly_plays_call_no_python_function_per_play(spark, sf0001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a Python function was called for each play")
+
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", refuse)
+    monkeypatch.setattr(jobs, "start", lambda *_, **__: None)
+    monkeypatch.setattr(jobs, "run_until_drained", lambda _: None)
+    jobs.stream_hourly_plays(spark, f"{sf0001}/plays.parquet", f"{sf0001}/not-written")
