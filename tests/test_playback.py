@@ -55,6 +55,15 @@ def test_timelines(spark, samples, expected):
     assert _plays(spark, samples) == expected
 
 
+def test_samples_that_change_nothing_are_left_out_early(spark):
+    # Made-up samples: one track reported every second, with a pause of a minute.
+    samples = [(t, "paused" if 100 <= t < 160 else "playing", "A", 400.0) for t in range(600)]
+    runs = playback.sample_runs(_obs(spark, samples))
+    assert runs.count() == 6
+    assert runs.groupBy().sum("banked_us").first()[0] == (599 - 60) * 1_000_000
+    assert _plays(spark, samples) == [("A", 0, 360)]
+
+
 def _rows(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
