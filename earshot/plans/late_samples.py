@@ -1,136 +1,102 @@
 """Detected plays that are corrected when player samples arrive late, as from a phone that was offline.
 
-A listener's samples are stored in stretches. A stretch starts where the track
-changes, at a later time than the sample before, so what happens in one depends
-on nothing but its own samples and the start of the next. A late sample can
-change the stretch it falls into and the two beside it. Only these are read and
-detected anew; all other samples and plays stay as they are, and so do the files
-of months without a changed stretch.
+A late sample can change the plays of its listener on its own UTC day, on the
+days with samples beside it, and on days joined to these by a track that goes on
+over midnight. Only such days are detected anew. Nothing stored is rewritten: a
+correction adds its samples, the first and last sample of each day it detected,
+and the plays that now count once more or once less.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earshot import schemas
-from earshot.operators.playback import QUALIFIED_COLUMNS, SAMPLE_ORDER, qualified_plays
-from earshot.operators.timeline import with_latest
+from earshot.operators.playback import QUALIFIED_COLUMNS, QUALIFYING_SHARE, SAMPLE_ORDER, qualified_plays, turning_samples
 from earshot.session import materialize
-from earshot.sources.warehouse import Warehouse
+from earshot.streaming.common import read_changes, write_changes
 
-#: Names the part of a timeline that starts with the listener's first sample, whenever that was.
-BEGINNING = "timestamp'0001-01-01 00:00:00'"
-PLACE = [T.StructField("stretch", T.TimestampType()), T.StructField("month", T.DateType())]
-CORRECTIONS = "folder string, months array<date>, done boolean"
-SAMPLES = T.StructType([*[schemas.PLAYER_OBSERVATIONS[c] for c in ("listener_id", *SAMPLE_ORDER)], *PLACE])
+SAMPLES = T.StructType([schemas.PLAYER_OBSERVATIONS[c] for c in ("listener_id", *SAMPLE_ORDER)])
+#: What orders a day's samples and tells whether a track goes on after them.
+EDGE = SAMPLE_ORDER[: SAMPLE_ORDER.index("logging_enabled") + 1]
+_EDGE = T.StructType([SAMPLES[c] for c in EDGE])
+DAYS = T.StructType([SAMPLES["listener_id"], T.StructField("_day", T.DateType()), T.StructField("first", _EDGE), T.StructField("last", _EDGE)])
+PLAYS = T.StructType([*(SAMPLES[c] if c in SAMPLES.names else T.StructField(c, T.TimestampType()) for c in QUALIFIED_COLUMNS),
+                      T.StructField("n", T.LongType())])
 
 
-def with_stretches(samples: DataFrame) -> DataFrame:
-    """``samples`` with the start of their ``stretch`` and the first day of its ``month``."""
-    is_break = F.col("track_id").isNull() | ~F.coalesce("logging_enabled", F.lit(False))
-    marked = samples.withColumn("_edge", F.struct("track_id", is_break.alias("is_break"), "observed_at"))
-    marked = with_latest(marked, "_edge", "_before", SAMPLE_ORDER, now=False)
-    same = F.col("_before.track_id").eqNullSafe(F.col("track_id")) & (F.col("_before.is_break") == F.col("_edge.is_break"))
-    starts = F.col("_before").isNull() | (~same & (F.col("_before.observed_at") < F.col("observed_at")))
-    cut = with_latest(marked.withColumn("_start", F.when(starts, F.col("observed_at"))), "_start", "stretch", SAMPLE_ORDER)
-    return cut.drop("_edge", "_before", "_start").withColumn("month", F.trunc("stretch", "month"))
+def _day(time: str) -> Column:
+    """UTC day of a column; what has no time comes before all else."""
+    return F.expr(f"coalesce(to_date({time}), date'0001-01-01')")
 
 
 class DetectedPlays:
-    """Samples and the plays found in them, stored below ``root``."""
+    """Samples and the plays found in them, stored below ``root`` by the number of the correction that brought them."""
+
+    def __init__(self, spark: SparkSession, root: str, share: float = QUALIFYING_SHARE):
+        self.spark, self.root, self.share = spark, root.rstrip("/"), share
+
+    def _stored(self, name: str, schema: T.StructType, before: int | None) -> DataFrame:
+        rows = read_changes(self.spark, f"{self.root}/{name}", schema)
+        return rows if before is None else rows.where(F.col("batch_id") < before)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = Warehouse(spark, root)
-        play = [f for c in QUALIFIED_COLUMNS for f in (
-            [SAMPLES[c]] if c in SAMPLES.names else [T.StructField(c, T.TimestampType())])]
-        self._plays = T.StructType([*play, *PLACE])
-        self.store.ensure_table("samples", SAMPLES)
-        self.store.ensure_table("plays", self._plays)
-        self.store.ensure_table("corrections", T.StructType.fromDDL(CORRECTIONS))
-        self._finish()
+    def _next(self) -> int:
+        """Number of the next correction. One that was stopped is not counted, and the next takes its place."""
+        done = self._stored("corrections", T.StructType.fromDDL("id long"), None)
+        return (done.agg(F.max("batch_id")).first()[0] or 0) + 1
 
-    def plays(self) -> DataFrame:
-        return self.store.read("plays", self._plays).select(*QUALIFIED_COLUMNS)
+    def plays(self, before: int | None = None) -> DataFrame:
+        """The plays that hold after all finished corrections, or after those numbered below ``before``."""
+        changes = self._stored("plays", PLAYS, self._next() if before is None else before)
+        held = changes.groupBy(*QUALIFIED_COLUMNS).agg(F.sum("n").alias("n")).where("n > 0")
+        return held.withColumn("n", F.explode(F.expr("sequence(1, n)"))).select(*QUALIFIED_COLUMNS)
 
-    def _touched(self, late: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Stored stretches that ``late`` can change, where each unbroken row of them ends, and the row of each late sample.
+    def _days_to_detect(self, late: DataFrame, number: int) -> DataFrame:
+        """Days of listeners whose plays ``late`` samples can change.
 
-        A row of neighbouring stretches is detected as one ``part``, named by its start.
+        Where the next day with samples is not among them, ``stop`` is the time of its first sample.
         """
-        stretches = self.store.read("samples", SAMPLES).select("listener_id", "stretch").distinct()
-        stretches = materialize(with_latest(stretches, "stretch", "before", ["stretch"], now=False), "stretches")
-        times = late.select("listener_id", F.col("observed_at").alias("at")).distinct()
-        line = stretches.select("listener_id", F.col("stretch").alias("at"), F.lit(0).alias("kind"), F.struct("stretch", "before").alias("place"))
-        line = line.unionByName(times.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-        hits = materialize(with_latest(line, "place", "own", ["at", "kind"]).where("kind = 1").select("listener_id", "at", "own"), "hits")
-
-        # What lies before the first stretch touches that one alone.
-        own = F.coalesce("own.stretch", F.expr(BEGINNING)).alias("changed")
-        changed = hits.select("listener_id", own).distinct()
-        after = stretches.withColumn("changed", F.coalesce("before", F.expr(BEGINNING))).join(changed, ["listener_id", "changed"])
-        touched = changed.union(hits.select("listener_id", "own.before")).union(after.select("listener_id", "stretch")).where(
-            F.col("changed").isNotNull()).distinct().select("listener_id", F.col("changed").alias("stretch"), F.lit(True).alias("hit"))
-        marked = stretches.join(touched, ["listener_id", "stretch"], "left").withColumn("hit", F.coalesce("hit", F.lit(False)))
-        marked = with_latest(marked, "hit", "hit_before", ["stretch"], now=False)
-        begins = F.when(F.col("before").isNull(), F.expr(BEGINNING)).when(~F.col("hit_before"), F.col("stretch"))
-        marked = materialize(with_latest(marked.withColumn("begins", F.when(F.col("hit"), begins)), "begins", "part", ["stretch"]), "parts")
-        parts = marked.where("hit").select("listener_id", "stretch", "part")
-        ends = marked.where("not hit and hit_before").select("listener_id", F.col("stretch").alias("observed_at"), "part")
-        placed = hits.select("listener_id", F.col("at").alias("observed_at"), F.col("own.stretch").alias("stretch")).join(
-            parts, ["listener_id", "stretch"], "left").select("listener_id", "observed_at", F.coalesce("part", F.expr(BEGINNING)).alias("part"))
-        return parts, ends, placed
-
-    def correct(self, late: DataFrame) -> DataFrame:
+        known = self._stored("days", DAYS, number).groupBy("listener_id", "_day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        hit = late.select("listener_id", _day("observed_at").alias("_day")).distinct().withColumn("hit", F.lit(True))
+        line = known.join(hit, ["listener_id", "_day"], "full").withColumn("hit", F.coalesce("hit", F.lit(False)))
+        by_day = Window.partitionBy("listener_id").orderBy("_day")
+        line = line.withColumn("before", F.lag(F.struct("hit", "last")).over(by_day))
+        goes_on = F.expr("hit or before.hit or (before.last.logging_enabled and first.logging_enabled and before.last.track_id = first.track_id)")
+        line = line.withColumn("part", F.count_if(~F.coalesce(goes_on, F.lit(False))).over(by_day))
+        line = line.withColumn("again", F.max("hit").over(Window.partitionBy("listener_id", "part")))
+        line = line.withColumn("after", F.lead(F.struct("again", "first.observed_at")).over(by_day))
+        return line.where("again").select("listener_id", "_day", F.expr("if(after.again, null, after.observed_at)").alias("stop"))
+
+    def correct(self, late: DataFrame, number: int | None = None) -> DataFrame:
         """Take in ``late`` samples and return the plays that changed: ``change`` is ``withdrawn`` or ``added``.
 
         Samples may come at once or in parts, in any order and repeatedly; the first
-        call may bring all there are.
+        call may bring all there are. A caller that numbers its corrections can repeat
+        the latest one, which then replaces what it stored.
         """
-        columns = ["listener_id", *SAMPLE_ORDER]
-        late = materialize(late.where(F.coalesce("is_song", F.lit(True))).select(*columns).distinct(), "late-samples")
-        parts, ends, placed = self._touched(late)
-        samples, plays = self.store.read("samples", SAMPLES), self.store.read("plays", self._plays)
-        months = [r.month for r in parts.select(F.trunc("stretch", "month").alias("month")).distinct().collect()]
-
-        part = F.struct("listener_id", "part").alias("listener_id")
-        stored = samples.where(F.col("month").isin(months)).join(parts, ["listener_id", "stretch"])
-        both = stored.select(part, *SAMPLE_ORDER).union(late.join(placed, ["listener_id", "observed_at"]).select(part, *SAMPLE_ORDER))
-        both = materialize(with_stretches(both.distinct()), "changed-samples")
-        # The next stretch ends the last run of a part; its start stands for it as a sample without a track.
-        stops = ends.select(part, "observed_at")
-        found = qualified_plays(both.select(*columns).unionByName(stops, allowMissingColumns=True))
-        place = both.select("listener_id", F.col("observed_at").alias("first_seen_at"), "stretch", "month").distinct()
-        found = found.join(place, ["listener_id", "first_seen_at"]).withColumn("listener_id", F.col("listener_id.listener_id"))
-        found = materialize(found.select(*self._plays.names), "found-plays")
-
-        before = plays.where(F.col("month").isin(months)).join(parts, ["listener_id", "stretch"], "left_semi")
-        count = before.withColumn("n", F.lit(-1)).unionByName(found.withColumn("n", F.lit(1))).groupBy(*QUALIFIED_COLUMNS).agg(F.sum("n").alias("n"))
-        changes = materialize(count.where("n <> 0").select(
-            F.when(F.col("n") < 0, "withdrawn").otherwise("added").alias("change"), *QUALIFIED_COLUMNS), "changed-plays")
-
-        both = both.withColumn("listener_id", F.col("listener_id.listener_id")).select(*SAMPLES.names)
-        months = sorted({*months, *(r.month for r in both.select("month").distinct().collect())})
-        folder = f"staged/{uuid.uuid4().hex[:12]}"
-        for name, old, new in (("plays", plays, found), ("samples", samples, both)):
-            kept = old.where(F.col("month").isin(months)).join(parts, ["listener_id", "stretch"], "left_anti")
-            kept.select(*new.columns).unionByName(new).write.parquet(self.store.path(f"{folder}/{name}"))
-        self._log(folder, months, done=False)
-        self._finish()
-        return changes
-
-    def _log(self, folder: str, months: list, done: bool) -> None:
-        row = self.store.spark.createDataFrame([(folder, months, done)], CORRECTIONS)
-        row.coalesce(1).write.mode("append").parquet(self.store.path("corrections"))
-
-    def _finish(self) -> None:
-        """Put staged months in place. A correction that was stopped while doing so is repeated, which changes nothing twice."""
-        steps = self.store.read("corrections", T.StructType.fromDDL(CORRECTIONS))
-        for step in steps.groupBy("folder").agg(F.max("done").alias("done"), F.first("months").alias("months")).where("not done").collect():
-            for name, schema in (("plays", self._plays), ("samples", SAMPLES)):
-                filled = self.store.read(name, schema).where(F.col("month").isin(step.months)).select("month").distinct().collect()
-                self.store.replace_dates(name, self.store.read(f"{step.folder}/{name}", schema), "month", [r.month for r in filled])
-            self._log(step.folder, step.months, done=True)
+        own = self._next() if number is None else number
+        songs = late.where(F.coalesce("is_song", F.lit(True)) & F.col("listener_id").isNotNull())
+        write_changes(songs.select(*SAMPLES.names), f"{self.root}/samples", own)
+        samples = self._stored("samples", SAMPLES, own + 1)
+        days = materialize(self._days_to_detect(samples.where(F.col("batch_id") == own), own), "days-to-detect")
+
+        first, last = days.agg(F.min("_day"), F.max("_day")).first()
+        near = samples.where(F.col("observed_at").isNull() | (
+            (F.col("observed_at") >= F.lit(first)) & (F.col("observed_at") < F.date_add(F.lit(last), 1))))
+        again = near.select(*SAMPLES.names, _day("observed_at").alias("_day")).join(days, ["listener_id", "_day"], "left_semi")
+        again = materialize(turning_samples(again), "turning-samples")
+        edge = F.struct(*EDGE)
+        write_changes(again.groupBy("listener_id", "_day").agg(F.min(edge).alias("first"), F.max(edge).alias("last")), f"{self.root}/days", own)
+
+        # The next day's first sample ends the last run before it; its time stands for it as a sample without a track.
+        stops = days.where("stop is not null").select("listener_id", F.col("stop").alias("observed_at"))
+        found = qualified_plays(again.select(*SAMPLES.names).unionByName(stops, allowMissingColumns=True), self.share)
+        held = self._stored("plays", PLAYS, own).withColumn("_day", _day("first_seen_at")).join(days, ["listener_id", "_day"], "left_semi")
+        both = found.withColumn("n", F.lit(1)).unionByName(held.select(*QUALIFIED_COLUMNS, (-F.col("n")).alias("n")))
+        write_changes(both.groupBy(*QUALIFIED_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0"), f"{self.root}/plays", own)
+        if number is None:
+            write_changes(self.spark.range(1), f"{self.root}/corrections", own)
+        return self._stored("plays", PLAYS, own + 1).where(F.col("batch_id") == own).select(
+            F.when(F.col("n") < 0, "withdrawn").otherwise("added").alias("change"), *QUALIFIED_COLUMNS)

@@ -41,6 +41,26 @@ def test_late_samples_in_any_parts_and_order(spark, tmp_path):
     assert len(before) > 20
 
 
+def test_a_late_sample_leaves_other_days_and_all_stored_files_alone(spark, tmp_path):
+    """Made-up samples: three tracks on each of five days; the late one falls on the last day."""
+    schema, begin = T.StructType(SAMPLES.fields), dt.datetime(2026, 1, 1, 9, tzinfo=dt.UTC)
+
+    def sample(day, minute, track):
+        return (1, begin + dt.timedelta(days=day, minutes=minute), "playing", track, True, True, track, "artist", None, 60.0, None)
+
+    def stored():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "plays").rglob("*.parquet")}
+
+    detected = DetectedPlays(spark, str(tmp_path / "plays"))
+    detected.correct(spark.createDataFrame([sample(day, 2 * k, f"{day}-{k}") for day in range(5) for k in range(3)], schema))
+    before = stored()
+    changes = detected.correct(spark.createDataFrame([sample(4, 3, "late")], schema)).collect()
+    assert [(c.change, c.track_id) for c in changes] == [("added", "late")]
+    assert before.items() <= stored().items()
+    again = spark.read.parquet(str(tmp_path / "plays" / "days")).where("batch_id = 2").select("_day").collect()
+    assert sorted(r[0].day for r in again) == [4, 5]
+
+
 def test_revised_weather_leaves_what_a_rebuild_would_give(spark, odd, tmp_path):
     layers = Layers(spark, odd)
     answers = layers.tables.weather_responses()
