@@ -71,11 +71,13 @@ def as_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     Tokens are bytes. A document's last piece has one more for its end mark, which ``content`` leaves out.
     """
-    rows = materialize(docs.select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id()), "rows")
+    text = F.coalesce("text", F.lit(""))
+    # Rows are known by id and text, so they need no numbers of their own and thus no stored copy. Equal rows share a text.
+    rows = docs.select("doc_id", text.alias("text"), F.concat_ws(" ", "doc_id", F.sha2(text, 256)).alias("_row"))
     pieces = packed(rows, id_column="_row")
-    encoded = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    content = F.substring(encoded, F.col("first_token").cast("int") + 1, F.col("tokens").cast("int"))
-    return pieces.join(rows, "_row").select("doc_id", *(c for c in pieces.columns if c != "_row"), content.alias("content"))
+    content = F.substring(F.encode("text", "UTF-8"), F.col("first_token").cast("int") + 1, F.col("tokens").cast("int"))
+    return pieces.join(rows.dropDuplicates(["_row"]), "_row").select(
+        "doc_id", *(c for c in pieces.columns if c != "_row"), content.alias("content"))
 
 
 STAGES = [

@@ -1,6 +1,9 @@
 """Stages of the corpus preparation on small tables made up for the tests."""
 
+from pathlib import Path
+
 import corpus_pipeline
+from earshot.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, n_chars long"
 
@@ -57,6 +60,15 @@ def test_sequences_hold_the_texts(spark):
         assert one.position.tolist() == (one.tokens.cumsum() - one.tokens).tolist()
 
 
+def test_sequences_are_made_without_a_stored_copy_of_the_texts(spark):
+    def stored():
+        return {p for p in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet")}
+
+    before = stored()
+    assert corpus_pipeline.as_sequences(spark, docs_frame(spark, [(1, "one text"), (2, "another")]), "").count() == 2
+    assert stored() == before
+
+
 def test_all_stages_together(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.count() > 100 and rows.columns[0] == "doc_id" and "content" in rows.columns
