@@ -6,14 +6,20 @@ summary of the settled ones: the open run, how long it has played, and the last
 sample. Event-time timers wake a listener whose samples have settled, so plays
 appear while the stream runs, also when the listener falls silent.
 
+A player mostly reports that nothing changed. Unsettled samples are therefore held
+as lists of times, one for each distinct report, and of a stretch of equal reports
+only the first and the last sample are followed.
+
 Samples that arrive after their time has settled change nothing and are recorded as late.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +42,12 @@ SAMPLE = T.StructType([
     T.StructField("album_name", T.StringType()), T.StructField("duration_s", T.DoubleType()),
     T.StructField("release_date", T.IntegerType()),
 ])
+#: What a sample reports, whenever it was taken, and the times of all samples that report it.
+REPORTED = T.StructType([*SAMPLE.fields[1:], T.StructField("times", T.ArrayType(T.LongType()))])
 STATE = T.StructType([
     T.StructField("previous", SAMPLE), T.StructField("run", SAMPLE), T.StructField("running", T.BooleanType()),
     T.StructField("banked", T.LongType()), T.StructField("counted", T.BooleanType()),
-    T.StructField("waiting", T.ArrayType(SAMPLE)),
+    T.StructField("waiting", T.ArrayType(REPORTED)),
 ])
 #: A play with its run's first sample, or a late sample.
 FOUND = T.StructType([T.StructField("kind", T.StringType()), T.StructField("listener_id", T.LongType()),
@@ -58,9 +66,10 @@ class Sample(NamedTuple):
     duration_s: float | None
     release_date: int | None
 
-    def place(self) -> tuple:
-        """Sort key: ascending, NULL first."""
-        return tuple((v is not None, v) for v in self)
+
+def _place(report: tuple) -> tuple:
+    """Sort key of samples taken at the same time: ascending, NULL first."""
+    return tuple((v is not None, v) for v in report)
 
 
 class Timeline:
@@ -71,20 +80,44 @@ class Timeline:
         self.previous = Sample(*previous) if previous else None
         #: First sample of the open run.
         self.run = Sample(*run) if run else None
-        self.waiting = [Sample(*s) for s in waiting]
+        #: Times of the samples that wait, by what they report.
+        self.waiting: dict[tuple, list[int]] = {tuple(report): list(times) for *report, times in waiting}
 
     def state(self) -> tuple:
         return (self.previous and tuple(self.previous), self.run and tuple(self.run), self.running, self.banked, self.counted,
-                [tuple(s) for s in self.waiting])
+                [(*report, times) for report, times in self.waiting.items()])
+
+    def next_time(self) -> int | None:
+        """Time of the first sample that waits."""
+        return min(map(min, self.waiting.values()), default=None)
 
     def settle(self, before: float, share: float) -> Iterator[tuple[Sample, int]]:
         """Follow the waiting samples older than ``before``; yield the first sample and commit time of each play."""
-        self.waiting.sort(key=Sample.place)
-        count = sum(s.observed_at < before for s in self.waiting)
-        for sample in self.waiting[:count]:
+        for sample in self._turning(before):
             if sample != self.previous:
                 yield from self._follow(sample, share)
-        self.waiting = self.waiting[count:]
+
+    def _turning(self, before: float) -> Iterator[Sample]:
+        """Take the samples older than ``before`` from the waiting ones; yield the first and last of each stretch of equal reports."""
+        reports, settled, waiting = [], [], {}
+        for report in sorted(self.waiting, key=_place):
+            times = sorted(self.waiting[report])
+            count = bisect_left(times, before)
+            if count:
+                reports.append(report)
+                settled.append(times[:count])
+            if count < len(times):
+                waiting[report] = times[count:]
+        self.waiting = waiting
+        if not reports:
+            return
+        times, which = np.concatenate(settled), np.repeat(np.arange(len(reports)), [len(t) for t in settled])
+        order = np.lexsort((which, times))
+        times, which = times[order], which[order]
+        changes = which[1:] != which[:-1]
+        turning = np.append(True, changes) | np.append(changes, True)
+        for time, place in zip(times[turning].tolist(), which[turning].tolist()):
+            yield Sample(time, *reports[place])
 
     def _follow(self, sample: Sample, share: float) -> Iterator[tuple[Sample, int]]:
         if self.run and self.running:
@@ -108,10 +141,18 @@ class Timeline:
             yield self.run, sample.observed_at
 
 
-def _samples(frame: pd.DataFrame) -> list[Sample]:
-    """The rows of ``frame`` with NULL as None; dates, which pandas may hold as floats, as whole numbers."""
-    rows = frame[SAMPLE.names].astype(object).where(frame[SAMPLE.names].notna(), None)
-    return [Sample(*row[:-1], None if row[-1] is None else int(row[-1])) for row in rows.itertuples(index=False, name=None)]
+def _values(column: pd.Series) -> list:
+    """The column's values with NULL as None; times and dates, which pandas may hold as floats, as whole numbers."""
+    values = column.tolist()
+    if column.name in ("observed_at", "release_date"):
+        return values if column.dtype.kind == "i" else [None if v is None or v != v else int(v) for v in values]
+    return [None if v is None or v != v else v for v in values] if column.hasnans else values
+
+
+def _samples(frame: pd.DataFrame) -> Iterator[tuple[int | None, tuple]]:
+    """Time and report of each row of ``frame``."""
+    times, *reports = (_values(frame[c]) for c in SAMPLE.names)
+    return zip(times, zip(*reports))
 
 
 def _found(kind: str, listener: int, rows: list[tuple[Sample, int | None]]) -> pd.DataFrame:
@@ -121,22 +162,23 @@ def _found(kind: str, listener: int, rows: list[tuple[Sample, int | None]]) -> p
 
 def _detector(share: float):
     """The stateful function of one listener."""
+    song = REPORTED.names.index("is_song")
 
     def detect(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         settled = state.getCurrentWatermarkMs() * 1000
         timeline = Timeline(state.get if state.exists else None)
         late = []
         for frame in arrived:
-            for sample in _samples(frame):
-                if sample.observed_at is None or sample.observed_at < settled:
-                    late.append((sample, None))
-                elif sample.is_song is not False:
-                    timeline.waiting.append(sample)
+            for time, report in _samples(frame):
+                if time is None or time < settled:
+                    late.append((Sample(time, *report), None))
+                elif report[song] is not False:
+                    timeline.waiting.setdefault(report, []).append(time)
         plays = list(timeline.settle(settled, share))
         state.update(timeline.state())
         if timeline.waiting:
             # Wake when the next sample has settled.
-            state.setTimeoutTimestamp(timeline.waiting[0].observed_at // 1000 + 1)
+            state.setTimeoutTimestamp(timeline.next_time() // 1000 + 1)
         if plays:
             yield _found("play", key[0], plays)
         if late:
@@ -169,8 +211,8 @@ def remaining_plays(spark: SparkSession, out_root: str, share: float = QUALIFYIN
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for listener, previous, run, running, banked, counted, waiting in batch.itertuples(index=False, name=None):
-                known = [s and tuple(s[c] for c in SAMPLE.names) for s in (previous, run, *waiting)]
-                timeline = Timeline((known[0], known[1], running, banked, counted, known[2:]))
+                previous, run = (s and tuple(s[c] for c in SAMPLE.names) for s in (previous, run))
+                timeline = Timeline((previous, run, running, banked, counted, [tuple(r[c] for c in REPORTED.names) for r in waiting]))
                 plays = list(timeline.settle(float("inf"), share))
                 if plays:
                     yield _found("play", listener, plays)

@@ -76,3 +76,22 @@ def test_state_holds_only_unsettled_samples(spark, tmp_path):
         settled.stream_qualified_plays_settled(spark, source, out, ended=False)
     held = spark.read.format("statestore").load(f"{out}/_checkpoint").selectExpr("size(value.groupState.waiting)").first()[0]
     assert held <= 61
+    times = spark.read.format("statestore").load(f"{out}/_checkpoint").selectExpr("size(flatten(value.groupState.waiting.times))").first()[0]
+    assert held <= times <= 61
+
+
+def test_equal_reports_wait_as_one_and_are_followed_at_their_ends(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    # Made up for the test: a pause is reported between samples that came before it.
+    write(spark, source, *(sample(1, s) for s in range(0, 600, 3)))
+    settled.stream_qualified_plays_settled(spark, source, out, ended=False)
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint").selectExpr("value.groupState.waiting").first()[0]
+    assert [len(report.times) for report in state] == [200]
+    write(spark, source, sample(1, 31, "paused"))
+    play = (1, T0, T0 + dt.timedelta(seconds=77), "1", "t", "a", "b", 100.0, dt.date(2020, 1, 1))
+    assert rows(settled.stream_qualified_plays_settled(spark, source, out)) == [play]
+
+    timeline = settled.Timeline()
+    timeline.waiting = {("playing", "1", True, True, "t", "a", "b", 1000.0, None): list(range(0, 600_000_000, 3_000_000))}
+    assert [s.observed_at for s in timeline._turning(300_000_001)] == [0, 300_000_000]
+    assert timeline.next_time() == 303_000_000
