@@ -66,7 +66,8 @@ def rebuild(wh: Warehouse, codes: DataFrame) -> tuple[dict[str, DataFrame], Data
     """
     spark = wh.spark
     bronze = wh.bronze_plays().drop("arrival_date")
-    staged = staging.stage_plays(staging.dedup_plays(bronze))
+    # The enriched fact and the checks both read the staged plays; all plays are deduplicated once for them.
+    staged = staging.stage_plays(staging.dedup_plays(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
     bronze_weather = wh.bronze_weather()
     # The enriched fact is written once as a silver table and published as a
     # view over it; the marts and checks scan it instead of recomputing it.
@@ -81,6 +82,7 @@ def rebuild(wh: Warehouse, codes: DataFrame) -> tuple[dict[str, DataFrame], Data
     }
     checks = quality.quality_suite(staged, staging.stage_weather(bronze_weather), enriched, published)
     checks = spark.createDataFrame(checks.collect(), checks.schema)
+    staged.unpersist()
     return published, checks
 
 

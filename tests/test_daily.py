@@ -107,3 +107,28 @@ def test_load_table_modes(spark, tmp_path):
     assert spark.read.parquet(path).count() == 1
     with pytest.raises(MissingRequiredValues):
         load_table(spark.createDataFrame([(None, "c")], "k int, v string"), path, ["k"], "append")
+
+
+def test_a_rebuild_deduplicates_once_for_fact_and_checks(spark, tmp_path, monkeypatch):
+    from earshot.operators import quality
+    from earshot.sources.tables import DECLARED
+    from earshot.sources.warehouse import BRONZE_PLAYS
+
+    at = dt.datetime(2025, 10, 1, 12)
+    play = {"id": "a", "track_id": "1", "track_name": "t", "artist_name": "b", "duration_ms": 1000, "played_at": at, "arrived_at": at,
+            "source": "ios", "arrival_date": at.date()}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.ensure_tables()
+    wh.replace_plays_days(spark.createDataFrame([play, play, {**play, "id": "b"}], BRONZE_PLAYS))
+    seen, suite = [], quality.quality_suite
+
+    def checked(staged, *others):
+        seen.append((staged, staged.storageLevel.useMemory))
+        return suite(staged, *others)
+
+    monkeypatch.setattr(quality, "quality_suite", checked)
+    _, checks = daily.rebuild(wh, spark.createDataFrame([], DECLARED["weather_codes"]))
+    [(staged, kept)] = seen
+    assert kept and not staged.storageLevel.useMemory
+    assert checks.count() == 24 and checks.where("not passed").isEmpty()
+    assert spark.table("enriched_plays").count() == 2
